@@ -37,6 +37,7 @@ from panelforge.functions import (
 )
 from panelforge.operators.dedup import first_by_order
 from panelforge.plans.history import COUNT_COLUMNS, award_history
+from panelforge.session import ensure_checkpoint_dir
 from panelforge.plans.loading import advanced_lines, batting_lines, pay_records
 from panelforge.sources.store import TableStore
 from panelforge.sources.tables import (
@@ -292,3 +293,17 @@ def panel_from_sources(
     if preset.season_floors:
         return temporal_panel(unfloored, floors, preset)
     return holdout_panel(unfloored, preset)
+
+
+def panel_snapshot(spark: SparkSession, source_folder: str, preset: PanelPreset = TEMPORAL) -> DataFrame:
+    """The panel of a preset, materialised once in the checkpoint folder so a
+    job that reads it several times does not recompute the merge."""
+    ensure_checkpoint_dir(spark)
+    return panel_from_sources(spark, source_folder, preset).checkpoint(eager=True)
+
+
+def unfloored_snapshot(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The merged panel rows before any floor, materialised once."""
+    ensure_checkpoint_dir(spark)
+    _, unfloored, _ = panel_frames(spark, source_folder)
+    return unfloored.checkpoint(eager=True)

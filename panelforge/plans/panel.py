@@ -125,6 +125,17 @@ class Sources:
         )
 
 
+def loaded_through(sources: "Sources", until) -> "Sources":
+    """The sources as they were when every line loaded after `until` was missing."""
+    keep = F.col("loaded_at") <= F.lit(until)
+    return Sources(
+        batting=sources.batting.where(keep),
+        advanced=sources.advanced.where(keep),
+        salary=sources.salary.where(keep),
+        floors=sources.floors,
+    )
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("name_clean").isNotNull()).withColumn("key", match_key("name_clean"))
 

@@ -223,29 +223,37 @@ def gaussian_density(df: DataFrame, value_col: str, points: int = 200, scale_bin
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both are present;
-    NULL with fewer than two rows or a constant column."""
+    NULL with fewer than two rows or a constant column.
+
+    Pairs are generated per row with `posexplode` and a higher-order
+    `transform`, so the generated code grows with the number of columns, not
+    with the number of pairs."""
     cols = list(columns)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            pairs.append(
-                F.struct(
-                    F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                    F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"),
-                )
-            )
-    long = df.select(F.inline(F.array(*pairs))).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    agg = long.groupBy("col_a", "col_b").agg(
+    p = len(cols)
+    spark = df.sparkSession
+    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
+    first = values.select("_v", F.posexplode("_v").alias("i", "va"))
+    partners = F.transform(
+        F.sequence(F.col("i"), F.lit(p - 1)),
+        lambda j: F.struct(j.alias("j"), F.element_at(F.col("_v"), j + 1).alias("vb")),
+    )
+    long = (
+        first.where(F.col("va").isNotNull())
+        .select("i", "va", F.inline(partners))
+        .where(F.col("vb").isNotNull())
+    )
+    agg = long.groupBy("i", "j").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.covar_pop("va", "vb").alias("_cov"),
         F.stddev_pop("va").alias("_sa"),
         F.stddev_pop("vb").alias("_sb"),
     )
     r = F.when(F.col("pairs") >= 2, F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb")))
-    upper = agg.select("col_a", "col_b", r.alias("r"), F.col("pairs").cast("bigint"))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(a, b) for i, a in enumerate(cols) for b in cols[i:]], "col_a string, col_b string")
-    upper = names.join(upper, ["col_a", "col_b"], "left").select(
+    names = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i],
+        "i int, j int, col_a string, col_b string",
+    )
+    upper = names.join(agg.select("i", "j", r.alias("r"), "pairs"), ["i", "j"], "left").select(
         "col_a", "col_b", "r", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs")
     )
     lower = upper.where(F.col("col_a") != F.col("col_b")).select(

@@ -214,7 +214,8 @@ def attributions(setup_rows: DataFrame, fitted: Fitted, names: Sequence[str]) ->
     """Per row and feature: value, phi, base_value and prediction (log space)."""
     spark = setup_rows.sparkSession
     ensemble = trees.load_ensemble(spark, f"{fitted.path}/trees", fitted.tree_weights(), len(names))
-    scored = score(fitted, setup_rows).select(
+    spread = setup_rows.repartition(default_partitions(spark), *PANEL_KEY)
+    scored = score(fitted, spread).select(
         *PANEL_KEY,
         vector_to_array("features").alias("_inputs"),
         F.array(*[F.col(f"`{n}`") for n in names]).alias("_raw"),

@@ -50,11 +50,21 @@ def team_median_ranking(panel: DataFrame) -> DataFrame:
 
 
 def box_stats(panel: DataFrame, exact: bool = True) -> DataFrame:
-    parts = [
-        stats.box_summary(panel, g, "salary_real", exact).select(F.lit(g).alias("grouping"), "*")
-        for g in ("pos_group", "team")
-    ]
-    return parts[0].unionByName(parts[1])
+    """Box statistics per position group and per team, in one quantile pass."""
+    long = panel.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("grp"))
+                    for g in ("pos_group", "team")
+                ]
+            )
+        ),
+        "salary_real",
+    ).withColumn("_group", F.concat_ws("\u0000", "grouping", "grp"))
+    summary = stats.box_summary(long.where(F.col("grp").isNotNull()), "_group", "salary_real", exact)
+    parts = F.split(F.col("grp"), "\u0000")
+    return summary.select(parts[0].alias("grouping"), parts[1].alias("grp"), *summary.columns[1:])
 
 
 def group_medians_by_age_and_team(panel: DataFrame, exact: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ from panelforge.plans.panel import (
     season_floor_map,
     temporal_panel,
 )
-from panelforge.sources.tables import PAY, REFERENCE_SEASONS, read_line_table
+from panelforge.sources.tables import PAY, PANEL_SEASONS, read_line_table
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def key_line_counts(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     return b, a, s
 
 
-def source_match_audit(sources: Sources, seasons: Sequence[int] = REFERENCE_SEASONS) -> DataFrame:
+def source_match_audit(sources: Sources, seasons: Sequence[int] = PANEL_SEASONS) -> DataFrame:
     """Per season: batting name-seasons and how many find advanced and salary lines."""
     spark = sources.batting.sparkSession
     b = _keyed(sources.batting).select("key", "year").distinct()
@@ -134,7 +134,7 @@ def below_flat_floor(unfloored: DataFrame, amount: float = 740_000.0) -> DataFra
 
 
 def floor_filter_audit(
-    unfloored: DataFrame, floors: dict[int, int], seasons: Sequence[int] = REFERENCE_SEASONS
+    unfloored: DataFrame, floors: dict[int, int], seasons: Sequence[int] = PANEL_SEASONS
 ) -> DataFrame:
     """Per season: rows before and after the season salary floor."""
     spark = unfloored.sparkSession

@@ -21,7 +21,7 @@ from panelforge.sources.tables import (
     BATTING,
     BATTING_FILE_PATTERN,
     PAY,
-    REFERENCE_SEASONS,
+    PANEL_SEASONS,
     read_line_table,
     season_from_file,
 )
@@ -70,7 +70,7 @@ def bad_salaries(pay: DataFrame) -> DataFrame:
     )
 
 
-def batting_lines(batting: DataFrame, seasons: Sequence[int] = REFERENCE_SEASONS) -> DataFrame:
+def batting_lines(batting: DataFrame, seasons: Sequence[int] = PANEL_SEASONS) -> DataFrame:
     """Batting lines of the listed seasons, season taken from the file name."""
     season = season_from_file("source_file", BATTING_FILE_PATTERN)
     return (
@@ -81,7 +81,7 @@ def batting_lines(batting: DataFrame, seasons: Sequence[int] = REFERENCE_SEASONS
     )
 
 
-def advanced_lines(advanced: DataFrame, seasons: Sequence[int] = REFERENCE_SEASONS) -> DataFrame:
+def advanced_lines(advanced: DataFrame, seasons: Sequence[int] = PANEL_SEASONS) -> DataFrame:
     """Advanced-metric lines of the listed seasons, season taken from the file name."""
     season = season_from_file("source_file", ADVANCED_FILE_PATTERN)
     return (
@@ -120,7 +120,7 @@ def quarantine_bad_salaries(spark: SparkSession, source_folder: str) -> DataFram
 
 
 def load_batting_seasons(
-    spark: SparkSession, source_folder: str, seasons: Sequence[int] = REFERENCE_SEASONS
+    spark: SparkSession, source_folder: str, seasons: Sequence[int] = PANEL_SEASONS
 ) -> DataFrame:
     """Store the season-partitioned batting table, replacing the previous one."""
     lines = batting_lines(read_line_table(spark, source_folder, BATTING), seasons)
@@ -130,7 +130,7 @@ def load_batting_seasons(
 
 
 def load_advanced_seasons(
-    spark: SparkSession, source_folder: str, seasons: Sequence[int] = REFERENCE_SEASONS
+    spark: SparkSession, source_folder: str, seasons: Sequence[int] = PANEL_SEASONS
 ) -> DataFrame:
     """Store the season-partitioned advanced-metric table, replacing the previous one."""
     lines = advanced_lines(read_line_table(spark, source_folder, ADVANCED), seasons)

@@ -385,6 +385,10 @@ def train_holdout_models_job(spark: SparkSession, source_folder: str) -> DataFra
     forest = next(f for f in fitted if f.kind == "random_forest")
     setup.store.replace(holdout_residuals(setup, forest), "holdout_residual_report")
     setup.store.replace(importance_table(forest, setup.design.names), "holdout_feature_importance")
+    fast = next(f for f in fitted if f.kind == "boosted_fast")
+    setup.store.replace(
+        attribution_summary(attributions(setup.rows(True), fast, setup.design.names)), "holdout_attribution_summary"
+    )
     return ranked.select(
         "model", F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_test).cast("bigint").alias("n_test"),
         "mae", "mape", "r2", "rank",

@@ -45,7 +45,7 @@ from panelforge.sources.tables import (
     BATTING,
     FLOORS,
     PAY,
-    REFERENCE_SEASONS,
+    PANEL_SEASONS,
     read_line_table,
 )
 
@@ -115,7 +115,7 @@ class Sources:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, seasons: Sequence[int] = REFERENCE_SEASONS
+        cls, spark: SparkSession, folder: str, seasons: Sequence[int] = PANEL_SEASONS
     ) -> "Sources":
         return cls(
             batting=batting_lines(read_line_table(spark, folder, BATTING), seasons),

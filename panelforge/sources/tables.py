@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Seasons the panel covers (2020 is skipped).
-REFERENCE_SEASONS: tuple[int, ...] = (2017, 2018, 2019, 2021, 2022, 2023, 2024)
+PANEL_SEASONS: tuple[int, ...] = (2017, 2018, 2019, 2021, 2022, 2023, 2024)
 
 # File-name patterns of the per-season exports; group 1 is the season.
 BATTING_FILE_PATTERN = r"(?:^|/)(\d{4})_stats\.csv$"

@@ -45,7 +45,7 @@ def start_batting_load(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append loaded batting lines (reference seasons, cleaned names) to a
+    """Append loaded batting lines (panel seasons, cleaned names) to a
     year-partitioned Parquet table; processes what has landed, then stops."""
     lines = batting_lines(_landing(spark, landing, schema, files_per_batch))
     return (

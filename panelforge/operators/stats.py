@@ -51,11 +51,15 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def top_ranked(df: DataFrame, order: Sequence[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
-    """Rows of a small result ranked 1.. by `order`, keeping the first `n`."""
-    ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Rows ranked 1.. by `order`, keeping the first `n`.
+
+    With `n`, the top rows are taken with `orderBy().limit(n)` (each partition
+    keeps only its own first n) before ranking, so no task sees more than n
+    rows per partition. Without `n` the input must be a small result, such as
+    one row per column, feature or group."""
     if n is not None:
-        ranked = ranked.where(F.col(rank_col) <= n)
-    return ranked
+        df = df.orderBy(*order).limit(n)
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def exact_quantiles(

@@ -15,18 +15,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import fold_accents, match_key
 from panelforge.plans.loading import bad_salaries
-from panelforge.plans.panel import (
-    HOLDOUT,
-    Sources,
-    TEMPORAL,
-    TEMPORAL_COLUMNS,
-    _lookup,
-    holdout_panel,
-    matched_seasons,
-    panel_frames,
-    season_floor_map,
-    temporal_panel,
-)
+from panelforge.plans.panel import HOLDOUT, Sources, season_lookup, panel_frames, temporal_panel
 from panelforge.sources.tables import PAY, PANEL_SEASONS, read_line_table
 
 
@@ -112,8 +101,7 @@ def duplicate_rows(sources: Sources) -> DataFrame:
         .select("name_clean", "year", (F.col("nb") * F.col("na")).cast("bigint").alias("pairs"))
         .where(F.col("pairs") > 1)
     )
-    batting = _keyed(sources.batting).join(groups, ["name_clean", "year"], "left_semi")
-    batting = batting.join(groups, ["name_clean", "year"])
+    batting = _keyed(sources.batting).join(groups, ["name_clean", "year"])
     adv = _keyed(sources.advanced).select("key", "year", F.col("line_id").alias("advanced_line_id"))
     return batting.join(adv, ["key", "year"]).select(
         F.col("line_id").alias("batting_line_id"),
@@ -138,7 +126,7 @@ def floor_filter_audit(
 ) -> DataFrame:
     """Per season: rows before and after the season salary floor."""
     spark = unfloored.sparkSession
-    floor = _lookup(F.col("year"), floors)
+    floor = season_lookup(F.col("year"), floors)
     per_year = unfloored.groupBy("year").agg(
         F.count(F.lit(1)).alias("before_floor"),
         F.count_if(F.col("target_salary") >= floor).alias("kept"),
@@ -157,7 +145,7 @@ def floor_filter_audit(
 
 def row_count_audit(sources: Sources, unfloored: DataFrame, floors: dict[int, int], pay_raw: DataFrame) -> DataFrame:
     """Row counts per stage and the rows each filter removed."""
-    floor = _lookup(F.col("year"), floors)
+    floor = season_lookup(F.col("year"), floors)
 
     def stage(name: str, order: int, df: DataFrame, counted=None) -> DataFrame:
         value = F.count(F.lit(1)) if counted is None else counted

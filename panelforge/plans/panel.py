@@ -221,7 +221,7 @@ def season_floor_map(floors: DataFrame) -> dict[int, int]:
     return {int(r["year"]): int(r["min_salary"]) for r in rows if r["year"] is not None}
 
 
-def _lookup(c: Column, table: dict[int, int]) -> Column:
+def season_lookup(c: Column, table: dict[int, int]) -> Column:
     if not table:
         return F.lit(None).cast("bigint")
     pairs = []
@@ -233,7 +233,7 @@ def _lookup(c: Column, table: dict[int, int]) -> Column:
 def with_season_floor(unfloored: DataFrame, floors: dict[int, int], base_season: int) -> DataFrame:
     """Add the season floor, inflation factor to the base season and real salary."""
     base = floors.get(base_season)
-    min_salary = _lookup(F.col("year"), floors)
+    min_salary = season_lookup(F.col("year"), floors)
     factor = (F.lit(float(base)) / F.col("min_salary")) if base else F.lit(None).cast("double")
     return (
         unfloored.withColumn("min_salary", min_salary)

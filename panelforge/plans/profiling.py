@@ -4,7 +4,7 @@ chart or table would show."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import stats
@@ -204,3 +204,32 @@ def variance_inflation_selected_job(spark: SparkSession, source_folder: str) ->
 
 def linear_trend_job(spark: SparkSession, source_folder: str) -> DataFrame:
     return stats.simple_regressions(_panel(spark, source_folder), TREND_FEATURES, "salary_real")
+
+
+def season_over_season(panel: DataFrame) -> DataFrame:
+    """Each player-season with the same player's previous panel season:
+    real salary and batting WAR then and now, and the relative salary change.
+
+    The panel has at most one row per cleaned name and season, so a window per
+    name holds at most one row per season however frequent the name is."""
+    w = Window.partitionBy("name_clean").orderBy("year")
+
+    def prev(c: str):
+        return F.lag(c).over(w)
+
+    out = panel.select(
+        "name_clean", "year", "salary_real", "war_bref",
+        prev("year").alias("prev_year"),
+        prev("salary_real").alias("prev_salary_real"),
+        prev("war_bref").alias("prev_war_bref"),
+    )
+    return out.withColumns(
+        {
+            "salary_change_pct": F.try_divide(F.col("salary_real") - F.col("prev_salary_real"), F.col("prev_salary_real")) * 100.0,
+            "war_change": F.col("war_bref") - F.col("prev_war_bref"),
+        }
+    )
+
+
+def season_over_season_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    return season_over_season(_panel(spark, source_folder))

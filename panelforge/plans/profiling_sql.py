@@ -172,3 +172,12 @@ LINEAR_TREND_SQL = with_shared(
         for f in TREND_FEATURES
     )
 )
+
+SEASON_OVER_SEASON_SQL = with_shared(
+    "SELECT name_clean, year, salary_real, war_bref,\n"
+    "       lag(year) OVER w AS prev_year, lag(salary_real) OVER w AS prev_salary_real,\n"
+    "       lag(war_bref) OVER w AS prev_war_bref,\n"
+    "       (salary_real - lag(salary_real) OVER w) / lag(salary_real) OVER w * 100.0 AS salary_change_pct,\n"
+    "       war_bref - lag(war_bref) OVER w AS war_change\n"
+    "FROM panel_temporal WINDOW w AS (PARTITION BY name_clean ORDER BY year)"
+)

@@ -26,6 +26,7 @@ CASES = [
     (profiling.correlation_matrix_job, sql.CORRELATION_MATRIX_SQL, ["col_a", "col_b"], 1e-7),
     (profiling.correlated_pairs_job, sql.CORRELATED_PAIRS_SQL, ["feature_a", "feature_b"], 1e-7),
     (profiling.linear_trend_job, sql.LINEAR_TREND_SQL, ["feature"], 1e-6),
+    (profiling.season_over_season_job, sql.SEASON_OVER_SEASON_SQL, ["name_clean", "year"], 1e-9),
 ]
 
 

@@ -209,6 +209,51 @@ def name_variant_mismatches(batting: DataFrame, salary: DataFrame) -> DataFrame:
     )
 
 
+def name_match_report(sources: Sources, seasons: Sequence[int] = PANEL_SEASONS) -> DataFrame:
+    """Per season: how many batting name-seasons find a positive salary line by
+    the case-insensitive key, how many more only after accent folding, and how
+    many folded keys would reach two or more salary names (a folded-key join
+    would duplicate those rows).
+
+    Both sides are reduced to distinct (key, season) pairs before folding and
+    joining, so a frequent name is one row per season and the folding UDF runs
+    once per distinct key.
+    """
+    spark = sources.batting.sparkSession
+    b = _keyed(sources.batting).select("key", "year").distinct().withColumn("folded", fold_accents("key"))
+    s = (
+        _keyed(sources.salary)
+        .where(F.col("salary_numeric") > 0)
+        .select("key", "year")
+        .distinct()
+        .withColumn("folded", fold_accents("key"))
+    )
+    exact = s.select("key", "year", F.lit(True).alias("exact"))
+    per_folded = s.groupBy("folded", "year").agg(F.count(F.lit(1)).alias("salary_keys"))
+    flagged = b.join(exact, ["key", "year"], "left").join(per_folded, ["folded", "year"], "left")
+    per_year = flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("batting_keys"),
+        F.count_if(F.col("exact").isNotNull()).alias("exact_matches"),
+        F.count_if(F.col("exact").isNull() & F.col("salary_keys").isNotNull()).alias("folded_only_matches"),
+        F.count_if(F.col("salary_keys") >= 2).alias("ambiguous_folded"),
+    )
+    counts = ("batting_keys", "exact_matches", "folded_only_matches", "ambiguous_folded")
+    out = _seasons(spark, seasons).join(per_year, "year", "left").select(
+        "year", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+    total = F.when(F.col("batting_keys") > 0, F.col("batting_keys").cast("double"))
+    return out.select(
+        "year",
+        "batting_keys",
+        "exact_matches",
+        "folded_only_matches",
+        (F.col("batting_keys") - F.col("exact_matches") - F.col("folded_only_matches")).alias("unmatched"),
+        "ambiguous_folded",
+        (F.col("exact_matches") / total).alias("exact_rate"),
+        ((F.col("exact_matches") + F.col("folded_only_matches")) / total).alias("folded_rate"),
+    )
+
+
 def ordered_preview(panel: DataFrame, rows: int = 5) -> DataFrame:
     """The first panel rows by season, then name (code point order)."""
     first = panel.orderBy("year", "name_clean").limit(rows)
@@ -258,6 +303,10 @@ def name_variant_mismatches_job(spark: SparkSession, source_folder: str) -> Data
     return name_variant_mismatches(sources.batting, sources.salary)
 
 
+def name_match_report_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    return name_match_report(Sources.read(spark, source_folder))
+
+
 def ordered_preview_job(spark: SparkSession, source_folder: str) -> DataFrame:
     _, unfloored, floors = panel_frames(spark, source_folder)
     return ordered_preview(temporal_panel(unfloored, floors))

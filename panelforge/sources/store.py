@@ -2,7 +2,8 @@
 
 A `TableStore` is a folder of Parquet tables. Whole-table replacement uses
 Spark's overwrite; partition replacement uses dynamic partition overwrite, so
-only the partitions present in the new rows are swapped. Small job state (the
+only the partitions present in the new rows are swapped, and a partition that
+must lose all its rows is emptied by a static partition overwrite with no rows. Small job state (the
 load time a table was built up to) is a one-row JSON table written after the
 data commits, so a stopped job can simply be rerun.
 """
@@ -10,9 +11,11 @@ data commits, so a stopped job can simply be rerun.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from panelforge.session import warehouse_dir
@@ -36,12 +39,16 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table as a whole and return it read back from storage."""
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace the table as a whole."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table as a whole and return it read back from storage."""
+        self.write(df, name, partition_by)
         return self.read(name)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
@@ -53,6 +60,34 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    def empty_partitions(self, name: str, column: str, values: Sequence[int]) -> None:
+        """Remove every row of the partitions `column = value` for each value.
+
+        Dynamic overwrite cannot do this (a partition with no new rows is left
+        alone), so the table is registered for the moment as an external
+        catalog table and each partition is overwritten statically with an
+        empty input. Dropping the external table keeps the data.
+        """
+        if not values:
+            return
+        stored = self.read(name)
+        payload = [f for f in stored.schema.fields if f.name != column]
+        table = f"panelforge_{uuid.uuid4().hex}"
+        view = f"{table}_no_rows"
+        self.spark.createDataFrame([], StructType(payload)).createOrReplaceTempView(view)
+        location = self.path(name).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{location}'")
+        try:
+            names = ", ".join(f"`{f.name}`" for f in payload)
+            for value in values:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE `{table}` PARTITION (`{column}` = {int(value)}) "
+                    f"SELECT {names} FROM `{view}`"
+                )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+            self.spark.catalog.dropTempView(view)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -25,6 +25,7 @@ from panelforge.sources.store import TableStore
 MERGED_PAY = "pay_records_merged"
 MERGED_PAY_COLUMNS = ("line_id", "year", "source_file", "name_clean", "salary_numeric")
 PANEL = "panel_temporal"
+STAGED_PANEL = "_staging/panel_temporal"
 
 
 def _batch_tag(since: dt.datetime, until: dt.datetime) -> str:
@@ -88,7 +89,8 @@ def affected_seasons(sources: Sources, since: dt.datetime) -> list[int]:
 
 def refresh_panel(store: TableStore, sources: Sources, since: dt.datetime) -> list[int]:
     """Recompute the panel rows of affected seasons from all lines and swap
-    those season partitions; other seasons keep their stored rows."""
+    those season partitions; an affected season left with no rows is emptied,
+    and other seasons keep their stored rows."""
     until = latest_load(
         sources.batting.select("loaded_at")
         .unionByName(sources.advanced.select("loaded_at"))
@@ -98,7 +100,13 @@ def refresh_panel(store: TableStore, sources: Sources, since: dt.datetime) -> li
     if seasons:
         floors = season_floor_map(sources.floors)
         panel = temporal_panel(matched_seasons(sources), floors).where(F.col("year").isin(seasons))
-        store.replace_partitions(panel, PANEL, ["year"])
+        # Stage the rows once so they are computed once, and so the seasons
+        # that end up with no rows at all are known before the swap.
+        store.write(panel, STAGED_PANEL, ["year"])
+        staged = store.spark.read.schema(panel.schema).parquet(store.path(STAGED_PANEL))
+        present = {int(r.year) for r in staged.select("year").distinct().collect()}
+        store.replace_partitions(staged.select(*panel.columns), PANEL, ["year"])
+        store.empty_partitions(PANEL, "year", sorted(set(seasons) - present))
     if until is not None:
         store.write_state(PANEL, {"loaded_through": max(until, since).isoformat()})
     return seasons

@@ -27,7 +27,7 @@ _LAST_POSITION = (1 << _POSITION_BITS) - 1
 _HASH_MASK = (1 << 63) - 1 - _LAST_POSITION
 
 
-def _let(value: Column, use) -> Column:
+def let(value: Column, use) -> Column:
     """`use(value)` with `value` computed once per row, also inside lambdas."""
     return F.transform(F.array(value), use)[0]
 
@@ -52,7 +52,7 @@ def _gram_hashes(words: Column, gram: int) -> Column:
             .otherwise(grams)
         )
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), of)
+    return let(F.transform(words, lambda w: F.xxhash64(w)), of)
 
 
 def winnow(text: str | Column, gram: int = GRAM_WORDS, window: int = WINDOW) -> Column:
@@ -73,13 +73,13 @@ def winnow(text: str | Column, gram: int = GRAM_WORDS, window: int = WINDOW) ->
         if width == window:
             return minima
         wider = F.transform(minima, lambda low, at: F.least(low, F.get(minima, at + width)))
-        return _let(wider, lambda twice: widen(twice, 2 * width))
+        return let(wider, lambda twice: widen(twice, 2 * width))
 
     def select(packed: Column) -> Column:
         whole = F.greatest(F.size(packed) - window + 1, F.least(F.size(packed), F.lit(1)))
         return F.array_distinct(F.slice(widen(packed, 1), F.lit(1), whole))
 
-    return _let(F.transform(_gram_hashes(_words(text), gram), pack), select)
+    return let(F.transform(_gram_hashes(_words(text), gram), pack), select)
 
 
 def marks(packed: str | Column) -> Column:

@@ -25,6 +25,7 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[_SPACES] = False
+_IS_LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -45,8 +46,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _hash_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = _IS_WORD[data]
+def _hash_words(
+    data: np.ndarray, cuts: np.ndarray, is_word: np.ndarray, prefixes: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -58,7 +61,9 @@ def _hash_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndar
     powers = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers[0, : len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * powers[1, starts]), np.searchsorted(starts, cuts)
+    upto = [stops, *[np.minimum(stops, starts + length) for length in prefixes]]
+    hashes = [mix((sums[to] - sums[starts]) * powers[1, starts]) for to in upto]
+    return np.stack(hashes, axis=1), np.searchsorted(starts, cuts)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +71,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Text `i` owns `hashes[starts[i]:starts[i + 1]]`. NULL and blank texts own none.
     """
+    hashes, starts = _hash_all(texts, _IS_WORD, ())
+    return hashes[:, 0], starts
+
+
+def letter_hashes(texts: pa.Array, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes` for runs of letters and digits, without ASCII punctuation.
+
+    Each has a row: the hash of the whole, then those of its first bytes, for every
+    length in `prefixes`.
+    """
+    return _hash_all(texts, _IS_LETTER, prefixes)
+
+
+def _hash_all(texts: pa.Array, is_word: np.ndarray, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -74,14 +93,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _BYTES_AT_ONCE, "right")) - 1)
         part, cuts = data[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at]
         if len(part):
-            found, where = _hash_words(part, cuts)
+            found, where = _hash_words(part, cuts, is_word, prefixes)
             hashes.append(found)
             starts.append(where[1:] + owned)
             owned += len(found)
         else:
             starts.append(np.full(upto - at, owned, np.int64))
         at = upto
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.concatenate(starts)
+    none = np.zeros((0, 1 + len(prefixes)), np.uint64)
+    return np.concatenate(hashes) if hashes else none, np.concatenate(starts)
 
 
 def shingle_hashes(hashes: np.ndarray, starts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -37,6 +37,7 @@ class PrefixBpe:
     """
 
     def __init__(self, definition: str):
+        self._definition = definition
         parsed = json.loads(definition)
         model = parsed["model"]
         self._suffix = model.get("end_of_word_suffix") or ""
@@ -71,6 +72,10 @@ class PrefixBpe:
         self._pieces: dict[str, tuple[str, str]] = {}
         self._chunks: dict[str, tuple[str, str]] = {"": ("", "")}
 
+    def __reduce__(self):
+        # Sent as its definition: a worker builds it once and keeps what it caches.
+        return PrefixBpe, (self._definition,)
+
     @staticmethod
     def _pairs(merges: list) -> list[tuple[str, str]]:
         return [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
@@ -204,10 +209,10 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """`docs` plus `ids`, the token ids of each whole `text`; empty for NULL."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(PrefixBpe(definition))
 
     def start():
-        codec = PrefixBpe(shared.value)
+        codec = shared.value
         return lambda texts: [[codec.encode(t) for t in texts]]
 
     return with_text_columns(docs, [T.StructField("ids", T.ArrayType(T.IntegerType()))], start)
@@ -216,10 +221,10 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     """`docs` plus `n_tokens`, `ids_sha256` (of the decimal ids joined by spaces) and
     `decoded_sha256` (of the decoded text), without moving the ids out of the task."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(PrefixBpe(definition))
 
     def start():
-        codec = PrefixBpe(shared.value)
+        codec = shared.value
 
         def convert(texts):
             rows = []

@@ -13,7 +13,8 @@ different groups are then compared one by one, or in blocks if a shingle has man
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -68,37 +69,52 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1
 
 
-def shingle_sets(
-    docs: DataFrame, classes: np.ndarray, words: int = WORDS, percent: int = PERCENT, orders: int = FURTHER_ORDERS
-) -> DataFrame:
-    """Per row of `docs` (`doc_id`, `text`): `n_shingles`, the sorted set `shingles`, its
-    prefix in the main order and `filters`, its prefixes in further orders."""
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-    seeds = [np.uint64(0x51ED270B * (k + 1)) for k in range(orders)]
+def _per_text(docs: DataFrame, words: int, describe: Callable[[np.ndarray], tuple], columns: str) -> DataFrame:
+    """`doc_id` and what `describe` returns for the sorted shingle set of each text."""
+    names, types = zip(*(c.split() for c in columns.split(", ")))
+    types = [pa.int64() if t == "long" else pa.binary() for t in types]
 
     def convert(batches):
-        classes = shared.value
         for part in _text_parts(batches):
             shingles, starts = shingle_hashes(*word_hashes(part.column(1)), words)
-            rows = []
-            for first, last in zip(starts[:-1], starts[1:]):
-                own = np.unique(shingles[first:last])
-                if not len(own):
-                    rows.append((0, b"", b"", b""))
-                    continue
-                length = _prefix_length(len(own), percent)
-                # The class decides first: it takes the place of the highest bits.
-                rank = classes[own >> np.uint64(44)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
-                prefix = own[np.argpartition(rank, length - 1)[:length]]
-                further = [own[np.argpartition(mix(own ^ s), length - 1)[:length]].tobytes() for s in seeds]
-                rows.append((len(own), own.tobytes(), prefix.tobytes(), b"".join(further)))
-            sizes, *sets = zip(*rows)
-            columns = [part.column(0), pa.array(sizes, pa.int64()), *[pa.array(s, pa.binary()) for s in sets]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles", "prefix", "filters"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        convert, "doc_id long, n_shingles long, shingles binary, prefix binary, filters binary"
-    )
+            rows = [describe(np.unique(shingles[a:b])) for a, b in zip(starts[:-1], starts[1:])]
+            values = [pa.array(v, t) for v, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *values], ["doc_id", *names])
+
+    return docs.select("doc_id", "text").mapInArrow(convert, f"doc_id long, {columns}")
+
+
+def _smallest(values: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
+    """The prefix of a set in the order of `rank`."""
+    length = _prefix_length(len(values), percent)
+    return values[np.argpartition(rank, length - 1)[:length]]
+
+
+def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """`doc_id`, `n_shingles`, `content` (a digest of the shingle set) and `prefix`, the
+    set's first shingles in the order that puts frequent ones last."""
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+    def describe(own):
+        if not len(own):
+            return 0, b"", b""
+        # The class decides first: it takes the place of the highest bits.
+        rank = shared.value[own >> np.uint64(44)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
+        return len(own), hashlib.md5(own.tobytes()).digest(), _smallest(own, rank, percent).tobytes()
+
+    return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary")
+
+
+def shingle_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """`doc_id`, the sorted set `shingles`, and `filters`, its prefixes in further orders."""
+    seeds = [np.uint64(0x51ED270B * (k + 1)) for k in range(FURTHER_ORDERS)]
+
+    def describe(own):
+        if not len(own):
+            return b"", b""
+        return own.tobytes(), b"".join([_smallest(own, mix(own ^ s), percent).tobytes() for s in seeds])
+
+    return _per_text(docs, words, describe, "shingles binary, filters binary")
 
 
 def _listed(sets: DataFrame) -> DataFrame:
@@ -252,12 +268,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     of A-Z is ignored. NULL and blank texts have no shingles and are linked with
     nothing. Rows with the same id count as one node. A NULL id stays NULL.
     """
-    sets = staged(shingle_sets(docs, frequency_classes(docs, words), words, percent))
-    named = sets.select("doc_id", "n_shingles", F.md5("shingles").alias("content"))
-    first = named.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    first = staged(first)
-    distinct = sets.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    prefixes = staged(shingle_prefixes(docs, frequency_classes(docs, words), words, percent))
+    named = prefixes.select("doc_id", "n_shingles", "content")
+    first = staged(named.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id")))
+    distinct = prefixes.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
     listed = staged(_with_centrality(staged(_listed(distinct))))
+    # Most texts share no shingle of their prefix; only the others' whole sets are kept.
+    likely = listed.select(F.col("id").alias("doc_id")).distinct()
+    sets = staged(shingle_sets(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi"), words, percent))
 
     to_hubs = staged(_linked(_hub_pairs(listed, percent).distinct(), sets, percent))
     rows = staged(_open(listed, connected_components(to_hubs)))

@@ -30,7 +30,7 @@ WORDS = 5
 PERCENT = 80
 FURTHER_ORDERS = 2
 _BUCKETS = 1 << 20
-FEW_TEXTS = 32  # up to so many texts with a shingle are compared pair by pair
+FEW_TEXTS = 512  # up to so many texts with a shingle, pairs of ids move less data than their sets
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_TEXTS = 1024
 _TEXTS_AT_ONCE = 256

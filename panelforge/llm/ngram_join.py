@@ -91,18 +91,21 @@ def _smallest(values: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """`doc_id`, `n_shingles`, `content` (a digest of the shingle set) and `prefix`, the
-    set's first shingles in the order that puts frequent ones last."""
+    """`doc_id`, `n_shingles`, `content` (a digest of the shingle set), `prefix`, the set's
+    first shingles in the order that puts frequent ones last, and `spread`, how many of
+    its shingles fall into each of 256 buckets."""
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def describe(own):
         if not len(own):
-            return 0, b"", b""
+            return 0, b"", b"", b""
+        spread = np.minimum(np.bincount((own >> np.uint64(20)).astype(np.int64) & 255, minlength=256), 255)
         # The class decides first: it takes the place of the highest bits.
         rank = shared.value[own >> np.uint64(44)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
-        return len(own), hashlib.md5(own.tobytes()).digest(), _smallest(own, rank, percent).tobytes()
+        content = hashlib.md5(own.tobytes()).digest()
+        return len(own), content, _smallest(own, rank, percent).tobytes(), spread.astype(np.uint8).tobytes()
 
-    return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary")
+    return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
 
 def shingle_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -146,6 +149,27 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _possible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets may be similar: every difference between the buckets of two
+    sets is a shingle that they do not share. This spares moving most whole sets."""
+    for side in ("a", "b"):
+        pairs = pairs.join(prefixes.select(F.col("doc_id").alias(side), F.col("spread").alias(f"spread_{side}")), side)
+
+    def compare(batches):
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int64)
+                for c in ("spread_a", "spread_b")
+            )
+            apart, total = np.abs(one - other).sum(axis=1), (one + other).sum(axis=1)
+            # Full buckets hide shingles, so such pairs are let through.
+            full = (one == 255).any(axis=1) | (other == 255).any(axis=1)
+            keep = full | (apart * (100 + percent) <= total * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.select("a", "b", "spread_a", "spread_b").mapInArrow(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs `a`, `b` that pass all orders' filters and whose sets are similar."""
     contents = sets.select("doc_id", "shingles", "filters")
@@ -277,9 +301,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     likely = listed.select(F.col("id").alias("doc_id")).distinct()
     sets = staged(shingle_sets(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi"), words, percent))
 
-    to_hubs = staged(_linked(_hub_pairs(listed, percent).distinct(), sets, percent))
+    to_hubs = staged(_linked(_possible(_hub_pairs(listed, percent).distinct(), prefixes, percent), sets, percent))
     rows = staged(_open(listed, connected_components(to_hubs)))
-    others = _linked(_remaining_pairs(rows, percent).distinct(), sets, percent)
+    others = _linked(_possible(_remaining_pairs(rows, percent).distinct(), prefixes, percent), sets, percent)
     found = to_hubs.union(others).union(_linked_in_blocks(rows, sets, percent))
     same = named.join(first, "content").where("doc_id != first_id")
     groups = connected_components(found.union(same.select("doc_id", "first_id")))

@@ -108,16 +108,9 @@ def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, p
     return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
 
-def shingle_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """`doc_id`, the sorted set `shingles`, and `filters`, its prefixes in further orders."""
-    seeds = [np.uint64(0x51ED270B * (k + 1)) for k in range(FURTHER_ORDERS)]
-
-    def describe(own):
-        if not len(own):
-            return b"", b""
-        return own.tobytes(), b"".join([_smallest(own, mix(own ^ s), percent).tobytes() for s in seeds])
-
-    return _per_text(docs, words, describe, "shingles binary, filters binary")
+def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """`doc_id` and the sorted set `shingles`."""
+    return _per_text(docs, words, lambda own: (own.tobytes(),), "shingles binary")
 
 
 def _listed(sets: DataFrame) -> DataFrame:
@@ -172,37 +165,33 @@ def _possible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs `a`, `b` that pass all orders' filters and whose sets are similar."""
-    contents = sets.select("doc_id", "shingles", "filters")
-    for side in ("a", "b"):
-        own = contents.select(*[F.col(c).alias(f"{c}_{side}") for c in contents.columns])
-        pairs = pairs.join(own, F.col(side) == F.col(f"doc_id_{side}")).drop(f"doc_id_{side}")
+    one, other = sets.alias("one"), sets.alias("other")  # the same table, moved once
+    pairs = pairs.join(one, F.col("a") == F.col("one.doc_id")).join(other, F.col("b") == F.col("other.doc_id"))
+    seeds = [np.uint64(0x51ED270B * (k + 1)) for k in range(FURTHER_ORDERS)]
 
     def common(left, right):
         both = np.concatenate([left, right])
         both.sort()
         return int((both[1:] == both[:-1]).sum())
 
-    def passes(one, other):
-        one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-        parts = zip(np.split(one, FURTHER_ORDERS), np.split(other, FURTHER_ORDERS))
-        return all(common(x, y) for x, y in parts)
+    def share_prefixes(left, right):
+        """Whether the sets meet in the prefixes of every further order."""
+        ranks = ((mix(left ^ seed), mix(right ^ seed)) for seed in seeds)
+        return all(common(_smallest(left, x, percent), _smallest(right, y, percent)) for x, y in ranks)
 
     def verify(batches):
         for batch in batches:
             keep = []
-            sides = [batch.column(c) for c in ("shingles_a", "shingles_b", "filters_a", "filters_b")]
-            for row, (a, b, fa, fb) in enumerate(zip(*sides)):
-                if not passes(fa.as_buffer(), fb.as_buffer()):
-                    continue
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                shared = common(a, b)
-                if 100 * shared >= percent * (len(a) + len(b) - shared):
-                    keep.append(row)
+            for row, sides in enumerate(zip(batch.column(2), batch.column(3))):
+                left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in sides)
+                if share_prefixes(left, right):
+                    shared = common(left, right)
+                    if 100 * shared >= percent * (len(left) + len(right) - shared):
+                        keep.append(row)
             yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
-    return pairs.select("a", "b", "shingles_a", "shingles_b", "filters_a", "filters_b").mapInArrow(
-        verify, "a long, b long"
-    )
+    contents = [F.col(f"{side}.shingles").alias(f"shingles_{side}") for side in ("one", "other")]
+    return pairs.select("a", "b", *contents).mapInArrow(verify, "a long, b long")
 
 
 def _hub_pairs(listed: DataFrame, percent: int) -> DataFrame:
@@ -299,7 +288,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     listed = staged(_with_centrality(staged(_listed(distinct))))
     # Most texts share no shingle of their prefix; only the others' whole sets are kept.
     likely = listed.select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(shingle_sets(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi"), words, percent))
+    sets = staged(shingle_sets(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi"), words))
 
     to_hubs = staged(_linked(_possible(_hub_pairs(listed, percent).distinct(), prefixes, percent), sets, percent))
     rows = staged(_open(listed, connected_components(to_hubs)))

@@ -34,6 +34,7 @@ FEW_TEXTS = 512  # up to so many texts with a shingle, pairs of ids move less da
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_TEXTS = 1024
 _TEXTS_AT_ONCE = 256
+_MARKS = 1 << 25
 
 
 def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +109,32 @@ def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, p
     return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
 
-def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """`doc_id` and the sorted set `shingles`."""
-    return _per_text(docs, words, lambda own: (own.tobytes(),), "shingles binary")
+def _named_in(ids: DataFrame) -> np.ndarray:
+    """2^25 marks; that of an id's hash is set for all `ids` and few others. Its size
+    does not grow, so it can go to every task, where a join would move all texts."""
+    hashed = ids.select(F.pmod(F.xxhash64("id"), F.lit(_MARKS)).alias("h")).distinct()
+    parts = hashed.groupBy(F.floor(F.col("h") / 32768).cast("int").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("h") % 32768).alias("bits")
+    )
+    marks = np.zeros((_MARKS // 32768, 4096), np.uint8)
+    for part, bits in parts.collect():  # at most 1024 rows of 4 KB
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFrame:
+    """`doc_id` and the sorted set `shingles` of the texts named in `ids`, and a few more."""
+    shared = docs.sparkSession.sparkContext.broadcast(_named_in(ids))
+
+    def choose(batches):
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            marked = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select([0, 1]).filter(pa.array(marked.astype(bool)))
+
+    mark = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_MARKS)).alias("mark")
+    chosen = docs.select(F.col("doc_id").cast("long"), "text", mark).mapInArrow(choose, "doc_id long, text string")
+    return _per_text(chosen, words, lambda own: (own.tobytes(),), "shingles binary")
 
 
 def _listed(sets: DataFrame) -> DataFrame:
@@ -287,8 +311,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     distinct = prefixes.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
     listed = staged(_with_centrality(staged(_listed(distinct))))
     # Most texts share no shingle of their prefix; only the others' whole sets are kept.
-    likely = listed.select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(shingle_sets(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi"), words))
+    sets = staged(shingle_sets(docs, listed.select("id"), words))
 
     to_hubs = staged(_linked(_possible(_hub_pairs(listed, percent).distinct(), prefixes, percent), sets, percent))
     rows = staged(_open(listed, connected_components(to_hubs)))

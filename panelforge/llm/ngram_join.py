@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import connected_components
-from panelforge.llm.staging import read_table, staged
+from panelforge.llm.staging import StagedTable, read_table, staged
 from panelforge.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 WORDS = 5
@@ -109,6 +109,18 @@ def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, p
     return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The first six bytes of each hash: enough to compare two sets, and less to move."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    hashes = np.zeros((len(parts), 8), np.uint8)
+    hashes[:, 2:] = parts
+    return hashes.view("<u8").ravel()
+
+
 def _named_in(ids: DataFrame) -> np.ndarray:
     """2^25 marks; that of an id's hash is set for all `ids` and few others. Its size
     does not grow, so it can go to every task, where a join would move all texts."""
@@ -134,7 +146,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFra
 
     mark = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_MARKS)).alias("mark")
     chosen = docs.select(F.col("doc_id").cast("long"), "text", mark).mapInArrow(choose, "doc_id long, text string")
-    return _per_text(chosen, words, lambda own: (own.tobytes(),), "shingles binary")
+    return _per_text(chosen, words, lambda own: (_pack(own),), "shingles binary")
 
 
 def _listed(sets: DataFrame) -> DataFrame:
@@ -207,7 +219,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for row, sides in enumerate(zip(batch.column(2), batch.column(3))):
-                left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in sides)
+                left, right = (_unpack(side.as_buffer()) for side in sides)
                 if share_prefixes(left, right):
                     shared = common(left, right)
                     if 100 * shared >= percent * (len(left) + len(right) - shared):
@@ -273,7 +285,7 @@ def _linked_in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataF
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
-        own = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        own = [_unpack(s) for s in block["shingles"]]
         sizes = np.array([len(s) for s in own])
         _, column, count = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         row = np.repeat(np.arange(len(own)), sizes)[count[column] > 1]
@@ -309,7 +321,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     named = prefixes.select("doc_id", "n_shingles", "content")
     first = staged(named.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id")))
     distinct = prefixes.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
-    listed = staged(_with_centrality(staged(_listed(distinct))))
+    shared = StagedTable(_listed(distinct))
+    listed = staged(_with_centrality(shared.rows))
+    shared.drop()
     # Most texts share no shingle of their prefix; only the others' whole sets are kept.
     sets = staged(shingle_sets(docs, listed.select("id"), words))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,13 +71,22 @@ def long_features(df: DataFrame, spec: FeatureSpec, levels: dict[str, list[str]]
     return wide.select(*key, F.inline(pairs), "label").select(*key, "feature", "value", "label")
 
 
-def vector_pipeline(spec: FeatureSpec, levels: dict[str, list[str]]) -> Pipeline:
-    """Median imputation of numeric features, then one `features` vector."""
+def vector_pipeline(spec: FeatureSpec, levels: dict[str, list[str]], empty: Sequence[str] = ()) -> Pipeline:
+    """Median imputation of numeric features, then one `features` vector.
+
+    Features named in `empty` have no value in the training rows and so no median;
+    their gaps are filled with 0.
+    """
     filled = [f"_filled_{c}" for c in spec.numeric]
     names = feature_names(spec, levels)
     stages = []
-    if spec.numeric:
-        stages.append(Imputer(strategy="median", inputCols=list(spec.numeric), outputCols=filled))
+    known = [c for c in spec.numeric if c not in set(empty)]
+    if known:
+        outputs = [f"_filled_{c}" for c in known]
+        stages.append(Imputer(strategy="median", inputCols=known, outputCols=outputs))
+    if empty:
+        columns = ", ".join(f"coalesce(`{c}`, 0.0D) AS `_filled_{c}`" for c in empty)
+        stages.append(SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"))
     stages.append(
         VectorAssembler(inputCols=[*filled, *names[len(spec.numeric):]], outputCol="features", handleInvalid="keep")
     )

@@ -144,10 +144,12 @@ def trailing_sums(
 
     out_keep = [*keep, *[c for c in keys if c not in keep]]
     fields = [ranged.schema[c] for c in out_keep] + [T.StructField(c, T.LongType()) for c in out_cols]
-    return ranged.mapInPandas(
+    sums = ranged.mapInPandas(
         _window_sums(preceding, group_col, list(value_cols), out_keep, list(out_cols), halos),
         T.StructType(fields),
     )
+    # The sums depend on the present partitions, which a later union or coalesce changes.
+    return sums.checkpoint(eager=True)
 
 
 def sequence_positions(

@@ -13,23 +13,25 @@ MLlib's boosting fits each tree to twice the residual (the squared-error
 gradient), so `stepSize` is half the learning rate it reproduces. Forests are
 capped at depth 8 (unbounded depth is not available in MLlib, and attribution
 cost grows with leaves). Training rows are hash-partitioned by key and sorted,
-so a seeded fit gives the same model on every run and cluster layout. Fitted
-models are stored under a fingerprint of their training rows and reused.
+so a seeded fit with the same number of shuffle partitions gives the same model.
+Fitted models are stored under their settings and a fingerprint of their training
+rows, and reused.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from panelforge.functions import BAND_LABELS_EN_DASH, BAND_LABELS_HYPHEN, value_band
 from panelforge.operators import metrics, splits, trees
@@ -131,22 +133,41 @@ def _fingerprint(train: DataFrame, names: Sequence[str]) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (10 ** 16):016d}"
 
 
-def fit(design_: Design, train: DataFrame, kind: str, store: TableStore, tag: str) -> Fitted:
-    """Fit (or reload) one model on `train` rows of a design."""
+def _settings(model) -> str:
+    """A short name for all settings of an estimator."""
+    values = sorted((param.name, str(value)) for param, value in model.extractParamMap().items())
+    return hashlib.sha1(repr(values).encode()).hexdigest()[:10]
+
+
+def _features_without_values(train: DataFrame, spec: FeatureSpec) -> list[str]:
+    if not spec.numeric:
+        return []
+    counts = train.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in spec.numeric]).first()
+    return [c for c in spec.numeric if not counts[c]]
+
+
+def fit(design_: Design, train: DataFrame, kind: str, store: TableStore, tag: str, model=None) -> Fitted:
+    """Fit (or reload) one model on `train` rows of a design.
+
+    `model` replaces the usual estimator of a kind. Every fit is saved to a folder of
+    its own, and a record of that folder is written last. Jobs that fit the same model
+    at the same time therefore never touch each other's files, and only whole models
+    are reused.
+    """
+    model = model or estimator(kind)
     names = design_.names
-    fp = _fingerprint(train, names)
-    path = store.path(f"models/{tag}/{kind}-{len(names)}f-{fp}")
-    spark = train.sparkSession
-    try:
-        spark.read.text(f"{path}/pipeline/metadata").take(1)
-        return Fitted(kind, PipelineModel.load(f"{path}/pipeline"), path)
-    except AnalysisException:
-        pass
-    stages = vector_pipeline(design_.spec, design_.levels).getStages() + [estimator(kind)]
-    model = Pipeline(stages=stages).fit(_training_layout(train))
-    model.stages[-1].write().overwrite().save(f"{path}/trees")
-    model.write().overwrite().save(f"{path}/pipeline")
-    return Fitted(kind, model, path)
+    base = f"models/{tag}/{kind}-{len(names)}f-{_settings(model)}-{_fingerprint(train, names)}"
+    published = store.published(base)
+    if published:
+        return Fitted(kind, PipelineModel.load(f"{published}/pipeline"), published)
+    path = store.path(f"{base}/{uuid4().hex}")
+    empty = _features_without_values(train, design_.spec)
+    stages = vector_pipeline(design_.spec, design_.levels, empty).getStages() + [model]
+    fitted = Pipeline(stages=stages).fit(_training_layout(train))
+    fitted.stages[-1].write().save(f"{path}/trees")
+    fitted.write().save(f"{path}/pipeline")
+    store.publish(base, path)
+    return Fitted(kind, fitted, path)
 
 
 def score(fitted: Fitted, rows: DataFrame) -> DataFrame:

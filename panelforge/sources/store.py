@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -98,6 +99,19 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def publish(self, name: str, path: str) -> None:
+        """Record that the files under `path` are complete and stand for `name`."""
+        record = self.spark.createDataFrame([(path,)], "path string").coalesce(1)
+        record.write.text(self.path(f"{name}/published-{uuid.uuid4().hex}"))
+
+    def published(self, name: str) -> str | None:
+        """The folder published for `name`; the same one for every reader if there are several."""
+        try:
+            found = self.spark.read.text(self.path(f"{name}/published-*")).agg(F.min("value")).first()
+        except AnalysisException:
+            return None
+        return found[0]
+
     def write_state(self, name: str, values: dict) -> None:
         """Record job state as a one-row table, replacing the previous record."""
         self.spark.createDataFrame([values]).coalesce(1).write.mode("overwrite").json(

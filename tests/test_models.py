@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import trees
 from panelforge.plans import modelling as m
+from panelforge.operators.features import FeatureSpec
+from panelforge.sources.store import TableStore
 
 
 def _brute_shapley(ensemble: trees.Ensemble, x: np.ndarray) -> np.ndarray:
@@ -130,3 +133,29 @@ def test_holdout_models_and_curve(spark, small_folder):
     report = m.holdout_residual_report_job(spark, small_folder).toPandas()
     assert np.allclose(report.residual, report.actual - report.predicted)
     assert set(report.salary_range.dropna()) <= {"Under $2M", "$2M–$10M", "$10M–$20M", "Over $20M"}
+
+
+def _small_design(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"p{i}", 2020, float(a), None, float(1000 * a + 1)) for i, a in enumerate(rng.integers(20, 40, 200))]
+    panel = spark.createDataFrame(rows, "name_clean string, year int, age double, war double, pay double")
+    return m.design(panel, FeatureSpec(numeric=("age", "war"), categorical=(), amount="pay"))
+
+
+def test_fit_accepts_empty_features_and_keeps_settings_apart(spark, scratch_dir):
+    design, store = _small_design(spark), TableStore(spark, scratch_dir)
+    fits = [
+        m.fit(design, design.rows, "random_forest", store, "t", RandomForestRegressor(numTrees=n, labelCol="label", seed=1))
+        for n in (2, 7, 2)
+    ]
+    assert [f.model.getNumTrees for f in fits] == [2, 7, 2]
+    assert fits[0].path == fits[2].path != fits[1].path
+
+
+def test_fits_of_one_model_at_the_same_time_do_not_disturb_each_other(spark, scratch_dir):
+    design, store = _small_design(spark), TableStore(spark, scratch_dir)
+    forest = RandomForestRegressor(numTrees=3, labelCol="label", seed=1)
+    with ThreadPoolExecutor(4) as pool:
+        fits = list(pool.map(lambda _: m.fit(design, design.rows, "random_forest", store, "t", forest), range(4)))
+    scores = [[r.prediction for r in m.score(f, design.rows).sort("name_clean").collect()] for f in fits]
+    assert all(np.allclose(s, scores[0]) for s in scores)

@@ -54,3 +54,13 @@ def test_first_by_order_keeps_best_row(spark):
     order = [F.when(F.col("pa").isNull(), 1).otherwise(0), -F.coalesce(F.col("pa"), F.lit(0)), F.col("line")]
     got = {(r.k, r.y): r.line for r in first_by_order(df, ["k", "y"], order, ["line", "pa"]).collect()}
     assert got == {("a", 1): 6, ("b", 2): 0}
+
+
+def test_trailing_sums_stay_right_after_union_and_coalesce(spark):
+    rows = [(f"name{i % 7}", i, i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "name string, at int, wins long")
+    window = Window.partitionBy("name").orderBy("at").rowsBetween(-5, -1)
+    wanted = {(r.name, r.at): r.s for r in df.withColumn("s", F.sum("wins").over(window)).collect()}
+    sums = trailing_sums(df, "name", ["at"], ["wins"], ["s"], 5)
+    for changed in (sums.coalesce(2), df.select("name", "at", F.lit(0).cast("long").alias("s")).limit(0).union(sums.select("name", "at", "s"))):
+        assert {(r.name, r.at): r.s for r in changed.collect()} == wanted

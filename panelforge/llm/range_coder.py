@@ -18,7 +18,7 @@ import numpy as np
 BLOCK_IDS = 1 << 20
 _LANES = 8192
 _MARK = b"TIRC"
-_HEADER = struct.Struct("<4sIIIII")  # mark, ids, vocabulary, lanes, bytes, CRC-32 of the ids
+_HEADER = "<4sIIIII"  # mark, ids, vocabulary, lanes, bytes, CRC-32 of the ids
 _COUNT_STEP = 3
 _COUNT_EVERY = 4  # steps after which new counts take effect, once there are some
 _U = np.uint64
@@ -133,7 +133,7 @@ def _encode_block(ids: np.ndarray) -> bytes:
         used += 1
     body = used.astype("<u2").tobytes() + words[np.arange(words.shape[1]) < used[:, None]].astype("<u2").tobytes()
     check = zlib.crc32(ids.astype("<u4").tobytes())
-    return _HEADER.pack(_MARK, len(ids), vocabulary, lanes, len(body), check) + body
+    return struct.pack(_HEADER, _MARK, len(ids), vocabulary, lanes, len(body), check) + body
 
 
 def _decode_block(count: int, vocabulary: int, lanes: int, body: bytes) -> np.ndarray:
@@ -188,10 +188,10 @@ def decode_ids(data: bytes) -> np.ndarray:
     """The ids behind `encode_ids`. Raises ValueError if a block is damaged."""
     found, at = [np.zeros(0, np.uint32)], 0
     while at < len(data):
-        if len(data) - at < _HEADER.size:
+        if len(data) - at < struct.calcsize(_HEADER):
             raise ValueError("a block header is cut off")
-        mark, count, vocabulary, lanes, size, check = _HEADER.unpack_from(data, at)
-        at += _HEADER.size
+        mark, count, vocabulary, lanes, size, check = struct.unpack_from(_HEADER, data, at)
+        at += struct.calcsize(_HEADER)
         if mark != _MARK or at + size > len(data):
             raise ValueError("not a whole block of token ids")
         ids = _decode_block(count, vocabulary, lanes, data[at : at + size]).astype("<u4")

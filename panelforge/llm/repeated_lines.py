@@ -1,11 +1,12 @@
 """Delete passages that repeat lines of earlier documents.
 
-A passage is a run of consecutive lines with at least `MIN_WORDS` words. From every
-line on, the shortest such run forms a window, and the window's smallest line hash is
-its fingerprint. Two texts that share a passage share a whole window and therefore a
-fingerprint, so only windows whose fingerprint occurs more than once are looked at
-further. Windows with equal contents are joined, later ones are matches, and matches
-that overlap or touch grow into the full repeated run, forwards and backwards.
+A passage is a run of consecutive lines with at least `MIN_WORDS` words. Windows are the
+shortest such runs from every line on and the shortest that end with every line, and a
+window's smallest line hash is its fingerprint. Two texts that share a passage share its
+windows and therefore fingerprints, so only windows whose fingerprint occurs more than
+once are looked at further. Windows with equal contents are joined and later ones are
+matches. Those that start in a repeated run and those that end in it cover it from its
+first line to its last, also where it ends in a few short lines.
 
 The first occurrence of every line is kept. Everything is built from SQL functions.
 """
@@ -22,27 +23,32 @@ MIN_WORDS = 50
 
 
 def _windows(text: Column, min_words: int) -> Column:
-    """Per line, the shortest run from it on that has enough words: `start` and `last`
-    line, `low` (the fingerprint) and `content` (a hash of all its lines)."""
+    """The shortest runs with enough words from every line on and up to every line:
+    `start` and `last` line, `low` (the fingerprint) and `content` (a hash of all lines)."""
 
-    def run_from(lines: Column, at: Column) -> Column:
+    def runs_from(lines: Column, first: Column, at: Column) -> Column:
         def add(run: Column, line: Column) -> Column:
+            words = run.words + line.words
+            low, content = F.least(run.low, line.hash), F.xxhash64(run.content, line.hash)
+            # Shortest from `first` on, or shortest up to `line`.
+            shortest = (run.words < min_words) | (words - first.words < min_words)
+            window = F.struct(first.at.alias("start"), line.at.alias("last"), low.alias("low"), content.alias("content"))
             longer = F.struct(
-                (run.words + line.words).alias("words"),
-                line.at.alias("last"),
-                F.least(run.low, line.hash).alias("low"),
-                F.xxhash64(run.content, line.hash).alias("content"),
+                words.alias("words"),
+                low.alias("low"),
+                content.alias("content"),
+                F.when((words >= min_words) & shortest, F.array_append(run.found, window)).otherwise(run.found).alias("found"),
             )
-            return F.when(run.words >= min_words, run).otherwise(longer)
+            return F.when(run.words - first.words >= min_words, run).otherwise(longer)
 
         nothing = F.struct(
             F.lit(0).alias("words"),
-            F.lit(-1).alias("last"),
             F.lit((1 << 63) - 1).alias("low"),
             F.lit(0).cast("bigint").alias("content"),
+            F.array().cast("array<struct<start:int,last:int,low:bigint,content:bigint>>").alias("found"),
         )
         # Blank lines are left out before, so a window has no more lines than words.
-        return F.aggregate(F.slice(lines, at + 1, F.lit(min_words)), nothing, add)
+        return F.aggregate(F.slice(lines, at + 1, F.lit(min_words)), nothing, add, lambda run: run.found)
 
     described = F.transform(
         F.split(text, "\n"),
@@ -54,10 +60,7 @@ def _windows(text: Column, min_words: int) -> Column:
     )
     return let(
         F.filter(described, lambda line: line.words > 0),
-        lambda lines: F.filter(
-            F.transform(lines, lambda line, at: F.struct(line.at.alias("start"), run_from(lines, at).alias("run"))),
-            lambda window: window.run.words >= min_words,
-        ),
+        lambda lines: F.flatten(F.transform(lines, lambda line, at: runs_from(lines, line, at))),
     )
 
 
@@ -71,7 +74,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     windows = staged(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_windows(F.col("text"), min_words)).alias("w"))
-        .select("doc_id", "text_hash", "w.start", "w.run.last", "w.run.low", "w.run.content")
+        .select("doc_id", "text_hash", "w.*")
     )
     place = F.struct("doc_id", "text_hash", "start")
     shared = windows.groupBy("low").agg(F.count("*").alias("n")).where("n > 1")

@@ -80,6 +80,20 @@ def test_later_passages_are_cut(spark, docs, texts):
     assert found[0].extra == "x" and len(found) == len(texts)
 
 
+def test_repeated_runs_are_cut_to_their_last_line(spark):
+    rng = random.Random(3)
+    sizes = [[4, 60, 3, 2], [30, 30, 5], [9] * 12, [70, 1], [2, 49, 1, 49, 2], [20, 29]]
+    runs = [[_words(rng, n) for n in own] for own in sizes]
+    around = [[_words(rng, 8), *run, _words(rng, 8)] for run in runs]
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate([*runs, *runs, *around])]
+    found = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, run in enumerate(runs):
+        long = sum(sizes[i]) >= repeated_lines.MIN_WORDS
+        assert found[i] == "\n".join(run)
+        assert found[len(runs) + i] == ("" if long else "\n".join(run))
+        assert found[2 * len(runs) + i] == "\n".join(around[i][:: len(run) + 1] if long else around[i])
+
+
 def test_fingerprints_see_shared_passages(spark, texts):
     passage = _words(random.Random(5), winnowing.GRAM_WORDS + winnowing.WINDOW - 1)
     rows = [(k, f"{_words(random.Random(k), 40 * k)} {passage} {_words(random.Random(-k), 30)}") for k in range(1, 4)]

@@ -3,9 +3,10 @@
 Every vector keeps a short list of its nearest known neighbours. The lists start from
 groups that random planes cut out, and each round compares the neighbours of every
 vector with each other: a neighbour of a neighbour is often a neighbour. Lists full of
-near-duplicates are too short to hold them all; their vectors are then compared with
-the whole group that the links connect, in blocks of bounded size. At the end a sample
-of vectors is compared with all others; if links are missing, longer lists are tried.
+near-duplicates are too short to hold them all. A link that no list holds is one between
+two such vectors, so these are all compared with each other, in blocks of bounded size.
+At the end a sample of every label is compared with the whole label. Where links are
+missing, longer lists are tried, and in the end all vectors of the label are compared.
 
 Vectors are compared with those of the same label and length only. NULL labels and
 vectors that are NULL, zero or hold a NULL or non-finite number are linked with nothing.
@@ -29,6 +30,7 @@ ROUNDS = 4
 AUDITED = 512
 MIN_RECALL = 0.99
 _PART = 512
+_BLOCK = 1024
 _ROUNDING = 0.01  # the lists hold cosines of half-precision vectors
 
 
@@ -177,51 +179,86 @@ def _exact_links(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataF
     return pairs.select("a", "b", "unit_a", "unit_b").mapInArrow(verify, "a long, b long")
 
 
-def _count_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:
-    """Per node of `members` (`component`, `node`, `unit`, `copies`), the copies of all
-    other nodes of its component that it is linked with."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / _PART).alias("parts"))
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """Per row of a symmetric link matrix, the first row it is connected with; -1 without links."""
+    roots = np.full(len(linked), -1)
+    for start in np.flatnonzero(linked.any(axis=1)):
+        reached = np.array([start] if roots[start] < 0 else [], np.int64)
+        while len(reached):
+            roots[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
+    return roots
+
+
+def _compare_all(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Compare all `members` of a space with each other, in pairs of blocks.
+
+    `space`, `node`, `other` and `linked`, once for every pair of blocks in which the
+    node has links: the copies it is linked with, and a node it is connected with.
+    """
+    sizes = members.groupBy("space").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     blocks = (
-        members.join(sizes, "component")
+        members.join(sizes, "space")
         .withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("own", "_other"))
         .withColumn("high", F.greatest("own", "_other"))
-        .select("component", "low", "high", "own", "node", "unit", "copies")
+        .select("space", "low", "high", "own", "node", "unit", "copies")
     )
 
-    def count(block: pd.DataFrame) -> pd.DataFrame:
-        vectors, own = _matrix(block["unit"].to_list()), block["own"].to_numpy()
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        vectors, own, ids = _matrix(block["unit"].to_list()), block["own"].to_numpy(), block["node"].to_numpy()
         linked = vectors @ vectors.T >= min_cosine
+        linked |= linked.T
         np.fill_diagonal(linked, False)
         if block["low"].iloc[0] != block["high"].iloc[0]:
             linked &= own[:, None] != own[None, :]
-        return pd.DataFrame({"node": block["node"], "linked": linked @ block["copies"].to_numpy()})
-
-    counted = blocks.groupBy("component", "low", "high").applyInPandas(count, "node long, linked long")
-    return counted.groupBy("node").agg(F.sum("linked").alias("linked"))
+        roots = _roots(linked)
+        out = {"space": block["space"], "node": ids, "other": ids[roots], "linked": linked @ block["copies"].to_numpy()}
+        return pd.DataFrame(out)[roots >= 0]
+
+    return blocks.groupBy("space", "low", "high").applyInPandas(compare, "space string, node long, other long, linked long")
+
+
+def _compare_neighbours(nodes: DataFrame, min_cosine: float, length: int) -> DataFrame:
+    """The same columns as `_compare_all`, from neighbour lists. Only vectors with a list
+    full of near-duplicates are all compared with each other."""
+    lists = neighbour_lists(nodes, length)
+    full = lists.where(F.col("cosine") >= min_cosine - _ROUNDING).groupBy("node").count()
+    full = full.where(F.col("count") >= length).select("node", F.lit(True).alias("full"))
+    known = staged(nodes.join(full, "node", "left").withColumn("full", F.coalesce("full", F.lit(False))))
+    links = staged(_exact_links(lists, nodes, min_cosine))
+    both = links.union(links.select("b", "a")).toDF("node", "other")
+    others = known.select(F.col("node").alias("other"), "copies", F.col("full").alias("other_full"))
+    listed = both.join(known.select("space", "node", "full"), "node").join(others, "other").select(
+        "space", "node", "other", F.when(F.col("full") & F.col("other_full"), 0).otherwise(F.col("copies")).alias("linked")
+    )
+    return listed.union(_compare_all(known.where("full"), min_cosine))
 
 
-def _recall(nodes: DataFrame, counts: DataFrame, min_cosine: float) -> float:
-    """The share of the links of `AUDITED` sample nodes that were found."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
-    spaces = {s: (rows["node"].to_numpy(), _matrix(rows["unit"].to_list())) for s, rows in sample.groupby("space")}
+def _recalls(nodes: DataFrame, found: DataFrame, min_cosine: float) -> DataFrame:
+    """`space` and `recall`, the mean share of their links found for about `AUDITED`
+    sample nodes of every space. Spaces whose sample has no links are left out."""
+    parts = F.ceil(F.col("size") / _BLOCK)
+    drawn = F.pmod(F.xxhash64("node", F.lit("audit")), F.ceil(F.col("size") / AUDITED)) == 0
+    sample = nodes.where(drawn).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = nodes.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    columns = ["space", "part", "node", "unit", "copies"]
+    dealt = sample.select(*columns, F.lit(True).alias("drawn")).union(dealt.select(*columns, F.lit(False)))
 
-    def count(batches):
-        for batch in batches:
-            for space, rows in batch.to_pandas().groupby("space"):
-                if space in spaces:
-                    ids, vectors = spaces[space]
-                    near = vectors @ _matrix(rows["unit"].to_list()).T >= min_cosine
-                    near &= ids[:, None] != rows["node"].to_numpy()[None, :]
-                    out = pd.DataFrame({"node": ids, "n": near @ rows["copies"].to_numpy()})
-                    yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        one, other = block[block["drawn"]], block[~block["drawn"]]
+        if one.empty or other.empty:
+            return pd.DataFrame({"space": [], "node": [], "n": []})
+        near = _matrix(one["unit"].to_list()) @ _matrix(other["unit"].to_list()).T >= min_cosine
+        near &= one["node"].to_numpy()[:, None] != other["node"].to_numpy()[None, :]
+        return pd.DataFrame({"space": one["space"], "node": one["node"], "n": near @ other["copies"].to_numpy()})
 
-    true = nodes.select("space", "node", "unit", "copies").mapInArrow(count, "node long, n long")
-    true = true.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
-    found = F.least("n", F.coalesce("linked", F.lit(0)))
-    links, right = true.join(counts, "node", "left").agg(F.sum("n"), F.sum(found)).first()
-    return right / links if links else 1.0
+    true = dealt.groupBy("space", "part").applyInPandas(count, "space string, node long, n long")
+    true = true.groupBy("space", "node").agg(F.sum("n").alias("n")).where("n > 0")
+    counts = found.groupBy("space", "node").agg(F.sum("linked").alias("linked"))
+    share = F.least("n", F.coalesce("linked", F.lit(0))) / F.col("n")
+    return true.join(counts, ["space", "node"], "left").groupBy("space").agg(F.avg(share).alias("recall"))
 
 
 def near_duplicate_vectors(
@@ -233,25 +270,26 @@ def near_duplicate_vectors(
     `n_links` counts the other vectors at `min_cosine` or above, `component_id` is the
     smallest id reachable by links, and `kept` marks the row with that id. Equal vectors
     are handled as one and counted as many. Rows with the same id count as several
-    vectors. While the audit finds less than `min_recall`, the lists are doubled.
+    vectors. Where the audit finds less than `min_recall`, the lists are doubled, up to
+    16 times `length`; what is still below it then is compared in full.
     """
     units = staged(unit_vectors(rows))
     nodes = staged(units.groupBy("space", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    while True:
-        lists = neighbour_lists(nodes, length)
-        links = staged(_exact_links(lists, nodes, min_cosine))
-        both = links.union(links.select("b", "a")).withColumnsRenamed({"a": "node", "b": "other"})
-        groups = connected_components(links)
-        full = lists.where(F.col("cosine") >= min_cosine - _ROUNDING).groupBy("node").count()
-        full = full.where(F.col("count") >= length).join(groups, "node").select("component").distinct()
-        copies = nodes.select(F.col("node").alias("other"), "copies")
-        few = both.join(copies, "other").groupBy("node").agg(F.sum("copies").alias("linked"))
-        few = few.join(groups.join(full, "component", "left_anti").select("node"), "node", "left_semi")
-        many = groups.join(full, "component", "left_semi").join(nodes, "node")
-        counts = staged(few.union(_count_in_groups(many, min_cosine)))
-        if _recall(nodes, counts, min_cosine) >= min_recall or length >= 16 * LIST_LENGTH:
+    sizes = nodes.groupBy("space").agg(F.count("*").alias("size"))
+    left, longest = staged(nodes.join(sizes, "space")), 16 * length
+    links = _compare_all(left.limit(0), min_cosine)
+    while not left.isEmpty():
+        if length > longest:
+            links = links.union(staged(_compare_all(left, min_cosine)))
             break
+        found = staged(_compare_neighbours(left, min_cosine, length))
+        missed = staged(_recalls(left, found, min_cosine).where(F.col("recall") < min_recall))
+        links = links.union(found.join(missed, "space", "left_anti"))
+        left = staged(left.join(missed, "space", "left_semi"))
         length *= 2
+    links = staged(links)
+    counts = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+    groups = connected_components(links, "node", "other")
     nodes = nodes.join(counts, "node", "left").join(groups, "node", "left").select(
         "space", "unit", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),

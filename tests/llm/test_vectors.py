@@ -9,6 +9,15 @@ from panelforge.llm.near_vectors import near_duplicate_vectors
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
+def _brute_force(vectors, label):
+    unit = np.array([np.float64(v) / np.linalg.norm(np.float64(v)) for v in np.float32(vectors)])
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label[None, :])
+    group = np.arange(len(vectors))
+    for _ in range(10):
+        group = np.where(linked, group[None, :], len(group)).min(axis=1)
+    return linked, group
+
+
 def test_links_and_groups_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(6, 16))
@@ -19,13 +28,21 @@ def test_links_and_groups_match_brute_force(spark):
     rows += [(1000 + i, v, 1) for i, v in enumerate(odd)] + [(2000, rows[0][1], None)]
     found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
 
-    unit = np.array([np.float64(v) / np.linalg.norm(np.float64(v)) for _, v, _ in rows[: len(vectors)]])
-    label = np.arange(len(vectors)) % 2
-    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label[None, :])
-    group = np.arange(len(vectors))
-    for _ in range(10):
-        group = np.where(linked, group[None, :], len(group)).min(axis=1)
+    linked, group = _brute_force(vectors, np.arange(len(vectors)) % 2)
     assert all(found[i].n_links == linked[i].sum() - 1 for i in range(len(vectors)))
     assert all(found[i].component_id == group[i] for i in range(len(vectors)))
     assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= 1000)
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_families_near_each_other_are_linked(spark):
+    rng = np.random.default_rng(2)
+    one, across = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+    centres = [one, 0.945 * one + (1 - 0.945**2) ** 0.5 * across]
+    vectors = [c + rng.normal(size=32) * 0.002 for c in centres for _ in range(12)]
+    vectors += [v for v in one + rng.normal(size=(8, 32)) * 0.002 for _ in range(600)]  # many easily found links
+    label = np.repeat([0, 1], [24, 4800])
+    rows = [(i, [float(x) for x in np.float32(v)], int(label[i])) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).where("vec_id < 24").collect()
+    assert _brute_force(vectors[:24], label[:24])[0].all() and len(found) == 24
+    assert all((r.n_links, r.component_id) == (23, 0) for r in found)

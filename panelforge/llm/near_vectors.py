@@ -1,12 +1,12 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector keeps a short list of its nearest known neighbours. The lists start from
+Labels of up to `WHOLE` vectors are compared in full. In larger ones, every vector keeps a short list of its nearest known neighbours. The lists start from
 groups that random planes cut out, and each round compares the neighbours of every
 vector with each other: a neighbour of a neighbour is often a neighbour. Lists full of
 near-duplicates are too short to hold them all. A link that no list holds is one between
 two such vectors, so these are all compared with each other, in blocks of bounded size.
 At the end a sample of every label is compared with the whole label. Where links are
-missing, longer lists are tried, and in the end all vectors of the label are compared.
+missing, more planes' groups and longer lists are tried, and in the end all vectors of the label are compared.
 
 Vectors are compared with those of the same label and length only. NULL labels and
 vectors that are NULL, zero or hold a NULL or non-finite number are linked with nothing.
@@ -25,12 +25,15 @@ from panelforge.llm.staging import read_table, staged
 
 MIN_COSINE = 0.93
 LIST_LENGTH = 8
-TABLES = 8
+MISSED = 0.001
+MOST_TABLES = 64
 ROUNDS = 4
 AUDITED = 512
 MIN_RECALL = 0.99
 _PART = 512
 _BLOCK = 1024
+WHOLE = 8 * _BLOCK
+_SHARES = 16
 _ROUNDING = 0.01  # the lists hold cosines of half-precision vectors
 
 
@@ -70,21 +73,39 @@ def _best(lists: DataFrame, length: int) -> DataFrame:
     return unique.withColumn("_n", F.row_number().over(ranked)).where(F.col("_n") <= length).drop("_n")
 
 
-def _first_lists(nodes: DataFrame, length: int) -> DataFrame:
+def _with_size(members: DataFrame) -> DataFrame:
+    """`members` plus `size`, how many there are in their space. A large space is joined
+    in shares, so that no task gets all of it."""
+    share = F.pmod(F.xxhash64("node"), F.lit(_SHARES)).cast("int")
+    sizes = members.groupBy("space").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    return members.withColumn("share", share).join(sizes, ["space", "share"]).drop("share")
+
+
+def planes_and_tables(size: int, min_cosine: float) -> tuple[int, int]:
+    """How many random planes cut a space of `size` vectors into small groups, and how
+    often to repeat that until a pair at `min_cosine` shares a group, but for `MISSED`."""
+    planes = max(0, int(np.log2(size / (_PART / 4))))
+    together = (1 - np.arccos(np.clip(min_cosine, -1, 1)) / np.pi) ** planes
+    if together >= 1 - MISSED:
+        return planes, 1
+    return planes, int(min(MOST_TABLES, np.ceil(np.log(MISSED) / np.log1p(-max(together, 1e-9)))))
+
+
+def _first_lists(nodes: DataFrame, length: int, min_cosine: float, effort: int) -> DataFrame:
     """Lists from groups of vectors on the same side of random planes."""
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    planes = max(0, int(np.log2(largest / (_PART / 4))))
 
     def sides(batches):
         for batch in batches:
             frame = batch.to_pandas()
-            for _, rows in frame.groupby(frame["unit"].str.len()):
+            for (_, size), rows in frame.groupby([frame["unit"].str.len(), "size"]):
                 vectors = _matrix(rows["unit"].to_list())
-                for table in range(TABLES):
+                half = [v.tobytes() for v in vectors.astype(np.float16)]
+                planes, tables = planes_and_tables(size, min_cosine)
+                for table in range(tables * effort):
                     normals = np.random.default_rng(table).standard_normal((vectors.shape[1], planes))
                     side = ((vectors @ normals > 0) << np.arange(planes)).sum(axis=1).astype(np.int64)
-                    half = [v.tobytes() for v in vectors.astype(np.float16)]
-                    out = {"node": rows["node"], "space": rows["space"], "side": side << 4 | table, "half": half}
+                    out = {"node": rows["node"], "space": rows["space"], "side": side | table << 40, "half": half}
                     yield pa.RecordBatch.from_pandas(pd.DataFrame(out), preserve_index=False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -96,7 +117,7 @@ def _first_lists(nodes: DataFrame, length: int) -> DataFrame:
         values = np.take_along_axis(cosines, nearest, axis=1).astype(np.float64)
         return pd.DataFrame({"node": np.repeat(ids, own), "other": ids[nearest].ravel(), "cosine": values.ravel()})
 
-    dealt = nodes.select("node", "space", "unit").mapInArrow(sides, "node long, space string, side long, half binary")
+    dealt = nodes.select("node", "space", "unit", "size").mapInArrow(sides, "node long, space string, side long, half binary")
     # A side with many vectors is cut into parts; the rounds that follow connect them.
     sizes = staged(dealt.groupBy("space", "side").agg(F.ceil(F.count("*") / _PART).alias("parts")))
     part = F.pmod(F.xxhash64("node", "side"), "parts").alias("part")
@@ -142,8 +163,13 @@ def _neighbours_of_neighbours(lists: DataFrame, halves: DataFrame, length: int)
     return met.select("met").mapInArrow(compare, "node long, other long, cosine double")
 
 
-def neighbour_lists(nodes: DataFrame, length: int = LIST_LENGTH, rounds: int = ROUNDS) -> DataFrame:
-    """`node`, `other`, `cosine`: the `length` nearest found neighbours of every node."""
+def neighbour_lists(
+    nodes: DataFrame, length: int = LIST_LENGTH, min_cosine: float = MIN_COSINE, effort: int = 1, rounds: int = ROUNDS
+) -> DataFrame:
+    """`node`, `other`, `cosine`: the `length` nearest found neighbours of every node.
+
+    The lists start from `effort` times as many groups as pairs at `min_cosine` need.
+    """
 
     def halve(batches):
         for batch in batches:
@@ -151,7 +177,7 @@ def neighbour_lists(nodes: DataFrame, length: int = LIST_LENGTH, rounds: int = R
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(half, pa.binary())], ["node", "half"])
 
     halves = staged(nodes.select("node", "unit").mapInArrow(halve, "node long, half binary"))
-    lists = staged(_best(_first_lists(nodes, length), length))
+    lists = staged(_best(_first_lists(nodes, length, min_cosine, effort), length))
     total = F.sum("cosine")
     before = lists.agg(total).first()[0] or 0.0
     for _ in range(rounds):
@@ -196,9 +222,9 @@ def _compare_all(members: DataFrame, min_cosine: float) -> DataFrame:
     `space`, `node`, `other` and `linked`, once for every pair of blocks in which the
     node has links: the copies it is linked with, and a node it is connected with.
     """
-    sizes = members.groupBy("space").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     blocks = (
-        members.join(sizes, "space")
+        _with_size(members.drop("size"))
+        .withColumn("parts", F.ceil(F.col("size") / _BLOCK))
         .withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("own", "_other"))
@@ -220,10 +246,10 @@ def _compare_all(members: DataFrame, min_cosine: float) -> DataFrame:
     return blocks.groupBy("space", "low", "high").applyInPandas(compare, "space string, node long, other long, linked long")
 
 
-def _compare_neighbours(nodes: DataFrame, min_cosine: float, length: int) -> DataFrame:
+def _compare_neighbours(nodes: DataFrame, min_cosine: float, length: int, effort: int) -> DataFrame:
     """The same columns as `_compare_all`, from neighbour lists. Only vectors with a list
     full of near-duplicates are all compared with each other."""
-    lists = neighbour_lists(nodes, length)
+    lists = neighbour_lists(nodes, length, min_cosine, effort)
     full = lists.where(F.col("cosine") >= min_cosine - _ROUNDING).groupBy("node").count()
     full = full.where(F.col("count") >= length).select("node", F.lit(True).alias("full"))
     known = staged(nodes.join(full, "node", "left").withColumn("full", F.coalesce("full", F.lit(False))))
@@ -262,7 +288,11 @@ def _recalls(nodes: DataFrame, found: DataFrame, min_cosine: float) -> DataFrame
 
 
 def near_duplicate_vectors(
-    rows: DataFrame, min_cosine: float = MIN_COSINE, length: int = LIST_LENGTH, min_recall: float = MIN_RECALL
+    rows: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    length: int = LIST_LENGTH,
+    min_recall: float = MIN_RECALL,
+    whole: int = WHOLE,
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` per row of `rows` (`vec_id`,
     `embedding`, `label`).
@@ -270,24 +300,24 @@ def near_duplicate_vectors(
     `n_links` counts the other vectors at `min_cosine` or above, `component_id` is the
     smallest id reachable by links, and `kept` marks the row with that id. Equal vectors
     are handled as one and counted as many. Rows with the same id count as several
-    vectors. Where the audit finds less than `min_recall`, the lists are doubled, up to
-    16 times `length`; what is still below it then is compared in full.
+    vectors. Labels with more than `whole` different vectors are searched by lists. Where
+    the audit finds less than `min_recall`, the lists and the groups they start from are
+    doubled, up to 16 times; what is still below it then is compared in full.
     """
     units = staged(unit_vectors(rows))
     nodes = staged(units.groupBy("space", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    sizes = nodes.groupBy("space").agg(F.count("*").alias("size"))
-    left, longest = staged(nodes.join(sizes, "space")), 16 * length
-    links = _compare_all(left.limit(0), min_cosine)
+    sized = staged(_with_size(nodes))
+    links = staged(_compare_all(sized.where(F.col("size") <= whole), min_cosine))
+    left, effort = sized.where(F.col("size") > whole), 1
     while not left.isEmpty():
-        if length > longest:
+        if effort > 16:
             links = links.union(staged(_compare_all(left, min_cosine)))
             break
-        found = staged(_compare_neighbours(left, min_cosine, length))
+        found = staged(_compare_neighbours(left, min_cosine, length * effort, effort))
         missed = staged(_recalls(left, found, min_cosine).where(F.col("recall") < min_recall))
         links = links.union(found.join(missed, "space", "left_anti"))
         left = staged(left.join(missed, "space", "left_semi"))
-        length *= 2
-    links = staged(links)
+        effort *= 2
     counts = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = connected_components(links, "node", "other")
     nodes = nodes.join(counts, "node", "left").join(groups, "node", "left").select(

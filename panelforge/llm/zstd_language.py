@@ -4,6 +4,9 @@ A text compresses best with a dictionary of its own language. Each known languag
 gets a raw-content zstandard dictionary of sample texts; a text is compressed once
 with each, and the smallest result names the language. If the two best results are
 nearly the same size, the text is rejected: it is mixed, garbled or too short.
+
+Long texts are compressed piece by piece, because a compressor soon learns more from
+the text itself than from the dictionary: as a whole, they would look like mixed ones.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ MIN_MARGIN = 0.005
 LEVEL = 5
 CLOSE_MARGIN = 0.02  # below it, a text is compressed again at the higher level
 CLOSE_LEVEL = 12
+PIECE_BYTES = 1 << 16
 
 
 def learn_dictionaries(
@@ -66,7 +70,8 @@ class CompressionClassifier:
 
     @staticmethod
     def _best(data: bytes, compressors: list) -> tuple[str, float]:
-        sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors)
+        pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+        sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors)
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
     def classify(self, text: str | None) -> tuple[str, float]:

@@ -175,6 +175,15 @@ def test_language_on_unseen_texts(spark):
     assert classifier.classify(None) == classifier.classify("12 !") == ("und", 0.0)
 
 
+def test_language_of_a_very_long_text():
+    rng = random.Random(7)
+    known = {lang: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)] for lang in ("aa", "bb")}
+    say = lambda lang, count: " ".join(rng.choices(known[lang], k=count))
+    classifier = zstd_language.CompressionClassifier({lang: say(lang, 30000).encode() for lang in known})
+    lang, score = classifier.classify(say("bb", 1_500_000))
+    assert lang == "bb" and score > 10 * zstd_language.MIN_MARGIN
+
+
 def test_empty_tables(none):
     definition = prefix_bpe.tokenizer_definition("word_bpe_49k.json")
     assert ngram_join.similar_groups(none).count() == 0

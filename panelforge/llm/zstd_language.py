@@ -21,7 +21,7 @@ from panelforge.llm.staging import read_table
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 256  # per language, the bound of what is learned from
-SAMPLE_CHARS = 1000  # taken from the start of each sample text
+SAMPLE_CHARS = 1000  # taken from each sample text, at a place chosen by hash
 MIN_MARGIN = 0.005
 LEVEL = 5
 CLOSE_MARGIN = 0.02  # below it, a text is compressed again at the higher level
@@ -34,10 +34,13 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Sample content per language from rows with `text` and `lang`.
 
-    Uses up to `sample_texts` different texts of each language, chosen by hash.
+    Uses up to `sample_texts` different texts of each language, chosen by hash. Excerpts
+    start anywhere in a text, as many texts may open with the same header.
     Rows without a text or language are ignored.
     """
-    excerpt = F.left("text", F.lit(sample_chars))
+    places = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("text", F.lit("start")), places).cast("int") + 1
+    excerpt = F.substring("text", start, F.lit(sample_chars))
     rows = labelled.where("lang is not null and trim(text) != ''").select(
         "lang", excerpt.alias("text"), F.xxhash64("text").alias("_order")
     )

@@ -175,6 +175,16 @@ def test_language_on_unseen_texts(spark):
     assert classifier.classify(None) == classifier.classify("12 !") == ("und", 0.0)
 
 
+def test_language_is_not_learned_from_a_shared_header(spark):
+    rng = random.Random(8)
+    say = lambda sounds, count: " ".join("".join(rng.choices(sounds, k=3)) for _ in range(count))
+    sounds = {"aa": ["ka", "mo", "ti"], "bb": ["schl", "eur", "ung"]}
+    header = say(["the", "or", "in"], 200)
+    rows = [(f"{header}\n{say(sounds[lang], 600)}", lang) for lang in ["aa", "bb"] * 20]
+    learned = zstd_language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert b"schl" in learned["bb"] and b"kamo" in learned["aa"]
+
+
 def test_language_of_a_very_long_text():
     rng = random.Random(7)
     known = {lang: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)] for lang in ("aa", "bb")}

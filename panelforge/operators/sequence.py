@@ -9,7 +9,7 @@ amount of boundary data:
 
 * `trailing_sums` needs the last `preceding` rows of earlier partitions
   (at most `partitions * preceding` rows, collected once);
-* `sequence_positions` needs one count per (partition, group) pair.
+* `sequence_positions` and `running_totals` need one number per (partition, group) pair.
 
 The range-partitioned frame is checkpointed so that every pass sees the same
 partitions, also after an executor is lost.
@@ -187,3 +187,30 @@ def sequence_positions(
     return joined.withColumn(
         position_col, (F.col("_local") - F.col("_first") + F.col("_offset")).cast("bigint")
     ).drop("_mid", "_pid", "_local", "_first", "_offset")
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    total_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """The sum of `value_col` up to and including each row of its group.
+
+    `group_cols` and `order_cols` must be unique together, and groups non-NULL. No task
+    gets more of a group than one range partition holds.
+    """
+    groups = list(group_cols)
+    ranged = _ranged(df, [*groups, *order_cols], num_partitions).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid", *groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_pid", *groups).agg(F.sum(value_col).alias("_held"))
+    offsets = parts.withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0))).drop("_held")
+    return (
+        ranged.withColumn(total_col, F.sum(value_col).over(local))
+        .join(offsets, ["_pid", *groups])
+        .withColumn(total_col, F.col(total_col) + F.col("_before"))
+        .drop("_pid", "_before")
+    )

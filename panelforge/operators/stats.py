@@ -1,13 +1,12 @@
 """Distribution and association statistics as distributed aggregates.
 
-* Exact quantiles are picked by position from a range-partitioned sort
-  (`sequence_positions`), so no group's values are ever held by one task;
-  approximate ones use `percentile_approx`.
-* Pairwise statistics run in long form: one row per (row, column pair) with
-  both values present, aggregated per pair, so pairwise deletion is natural
-  and the plan stays a plain `groupBy`.
-* Only fixed-size results reach the driver: one row of scalars for a density,
-  or a p x p Gram matrix for variance inflation.
+* Exact quantiles count the distinct values first, which reduces frequent ones before
+  any row moves, and then pick by running totals over a range-partitioned sort, so no
+  group's values are ever held by one task; approximate ones use `percentile_approx`.
+* Histograms, densities and correlations work on columns side by side. A first aggregate
+  gives each column's range or mean, and its one row of scalars goes into the expressions
+  of the second pass. No row is made per value and column pair or point.
+* Only fixed-size results reach the driver: one row of scalars, or a p x p Gram matrix.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.sequence import sequence_positions
+from panelforge.operators.sequence import running_totals
 
 NUMERIC_TYPES = ("int", "bigint", "double", "smallint", "tinyint", "float")
 
@@ -67,29 +67,32 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Mapping[str, float],
+    count_col: str | None = None,
 ) -> DataFrame:
     """Linear-interpolation quantiles at position p(n-1) of each group's sorted
-    non-NULL values: one row per group with one column per entry of `probs`."""
-    values = long_df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    positioned = sequence_positions(values, [value_col], group_cols, position_col="_pos")
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = counts.select(
-        *group_cols,
-        "_n",
-        F.inline(F.array(*[F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()])),
-    ).withColumn("_at", F.col("_p") * (F.col("_n") - 1))
-    wanted = wanted.withColumns(
-        {"_lo": F.floor("_at").cast("bigint"), "_hi": F.ceil("_at").cast("bigint")}
-    ).withColumn("_frac", F.col("_at") - F.col("_lo"))
-    needed = wanted.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    picked = positioned.join(needed, [*group_cols, "_pos"])
-    lo = picked.select(*group_cols, F.col("_pos").alias("_lo"), F.col(value_col).alias("_vlo"))
-    hi = picked.select(*group_cols, F.col("_pos").alias("_hi"), F.col(value_col).alias("_vhi"))
-    q = wanted.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"]).withColumn(
-        "_value", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
+    non-NULL values: one row per group with one column per entry of `probs`.
+    `count_col` says how often a row's value counts, where that is not once."""
+    groups = list(group_cols)
+    held = F.sum(count_col) if count_col else F.count(F.lit(1))
+    distinct = long_df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(held.alias("_c"))
+    totals = running_totals(distinct, groups, [value_col], "_c", "_upto")
+    sizes = totals.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+
+    def at(position: Column) -> Column:
+        inside = (F.col("_upto") - F.col("_c") <= position) & (position < F.col("_upto"))
+        return F.max(F.when(inside, F.col(value_col)))
+
+    places = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs.items()}
+    found = totals.join(sizes, groups).groupBy(*groups, "_n").agg(
+        *[at(F.floor(place)).alias(f"_lo_{name}") for name, place in places.items()],
+        *[at(F.ceil(place)).alias(f"_hi_{name}") for name, place in places.items()],
     )
-    return q.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("_q") == k, F.col("_value"))).alias(k) for k in probs]
+    return found.select(
+        *groups,
+        *[
+            (F.col(f"_lo_{name}") + (place - F.floor(place)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+            for name, place in places.items()
+        ],
     )
 
 
@@ -147,118 +150,138 @@ def group_medians(df: DataFrame, group_col: str, value_col: str, exact: bool = T
 
 def box_summary(df: DataFrame, group_col: str, value_col: str, exact: bool = True) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group value."""
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     rows = df.where(F.col(group_col).isNotNull() & F.col(value_col).isNotNull()).select(
         F.col(group_col).cast("string").alias("grp"), F.col(value_col).alias("v")
     )
-    quart = (exact_quantiles if exact else approx_quantiles)(
-        rows, ["grp"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    values = rows.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("_c"))
+    quart = exact_quantiles(values, ["grp"], "v", probs, "_c") if exact else approx_quantiles(rows, ["grp"], "v", probs)
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    held = values.join(quart, "grp")
+    whiskers = held.groupBy("grp").agg(
+        F.min(F.when(F.col("v") >= F.col("q1") - reach, F.col("v"))).alias("whisker_low"),
+        F.max(F.when(F.col("v") <= F.col("q3") + reach, F.col("v"))).alias("whisker_high"),
+        # Whiskers end at values, so whatever lies beyond them lies beyond the fences.
+        F.coalesce(
+            F.sum(F.when((F.col("v") < F.col("q1") - reach) | (F.col("v") > F.col("q3") + reach), F.col("_c"))), F.lit(0)
+        ).alias("outliers"),
+        F.sum("_c").alias("rows"),
     )
-    fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
-        {"_low": F.col("q1") - 1.5 * F.col("_iqr"), "_high": F.col("q3") + 1.5 * F.col("_iqr")}
-    )
-    joined = rows.join(fences.select("grp", "_low", "_high"), "grp")
-    whiskers = joined.groupBy("grp").agg(
-        F.min(F.when(F.col("v") >= F.col("_low"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_high"), F.col("v"))).alias("whisker_high"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    out = quart.join(whiskers, "grp")
-    # Outliers lie outside the whiskers; counted in a second pass over the values.
-    flagged = rows.join(out.select("grp", "whisker_low", "whisker_high"), "grp").groupBy("grp").agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
-    )
-    return out.join(flagged, "grp").select(
+    return quart.join(whiskers, "grp").select(
         "grp", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outliers").cast("bigint"), F.col("rows").cast("bigint"),
     )
 
 
-def equal_width_histogram(long_df: DataFrame, group_cols: Sequence[str], value_col: str, bins: int) -> DataFrame:
-    """Equal-width bins over [min, max] per group; the last bin holds max and
-    every bin is returned, empty ones with 0 rows."""
-    values = long_df.where(F.col(value_col).isNotNull())
-    ranges = values.groupBy(*group_cols).agg(F.min(value_col).alias("_min"), F.max(value_col).alias("_max"))
-    ranges = ranges.withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
-    binned = values.join(ranges, list(group_cols)).withColumn(
-        "bin",
-        F.when(F.col("_max") == F.col("_min"), F.lit(1)).otherwise(
-            F.least(F.floor((F.col(value_col) - F.col("_min")) / F.col("_w")) + 1, F.lit(bins))
-        ).cast("int"),
-    )
-    counts = binned.groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("rows"))
-    every = ranges.select(*group_cols, "_min", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return every.join(counts, [*group_cols, "bin"], "left").select(
-        *group_cols,
-        "bin",
-        (F.col("_min") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
-        (F.col("_min") + F.col("bin") * F.col("_w")).alias("upper"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+def column_histograms(df: DataFrame, columns: Mapping[str, Column], bins: int) -> DataFrame:
+    """Equal-width bins over [min, max] of each named column; the last bin holds max and
+    every bin is returned, empty ones with 0 rows. A column without values has no bins."""
+    named = df.select(*[c.cast("double").alias(f"_{i}") for i, c in enumerate(columns.values())])
+    ends = named.agg(*[end(c).alias(f"{end.__name__}{c}") for c in named.columns for end in (F.min, F.max)]).first()
+    every, binned = [], []
+    for i, name in enumerate(columns):
+        low, high = ends[f"min_{i}"], ends[f"max_{i}"]
+        if low is None:
+            continue
+        width = (high - low) / bins
+        every += [(name, b, low + (b - 1) * width, low + b * width) for b in range(1, bins + 1)]
+        place = F.floor((F.col(f"_{i}") - low) / width) + 1 if width else F.lit(1)
+        place = F.when(F.col(f"_{i}").isNotNull(), F.least(place, F.lit(bins)).cast("int"))
+        binned.append(F.struct(F.lit(name).alias("column_name"), place.alias("bin")))
+    spark, schema = df.sparkSession, "column_name string, bin int, lower double, upper double"
+    if not every:
+        return spark.createDataFrame([], f"{schema}, rows long")
+    counts = named.select(F.inline(F.array(*binned))).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    found = spark.createDataFrame(every, schema).join(counts, ["column_name", "bin"], "left")
+    return found.withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+
+
+def column_densities(df: DataFrame, columns: Mapping[str, Column], points: int = 200, scale_bins: int = 50) -> DataFrame:
+    """Gaussian kernel density of each named column at `points` evenly spaced points from
+    min to max, with bandwidth s * n^(-1/5), scaled to the counts of a `scale_bins`
+    histogram. NULL and NaN are left out; a column with fewer than two values or without
+    spread has no rows. Each task adds up its own values and sends one sum per point."""
+    named = df.select(*[F.nanvl(c.cast("double"), F.lit(None).cast("double")).alias(f"_{i}") for i, c in enumerate(columns.values())])
+    kinds = {"n": F.count, "s": F.stddev_samp, "lo": F.min, "hi": F.max}
+    row = named.agg(*[kind(c).alias(f"{k}{c}") for c in named.columns for k, kind in kinds.items()]).first()
+    grids, table = {}, []
+    for i, name in enumerate(columns):
+        n, s, low, high = (row[f"{k}_{i}"] for k in kinds)
+        if n >= 2 and s and s > 0:
+            bandwidth = s * n ** (-1.0 / 5.0)
+            at = low + np.arange(points) * ((high - low) / (points - 1))
+            grids[i] = at / bandwidth, bandwidth
+            scale = (high - low) / scale_bins / bandwidth / math.sqrt(2.0 * math.pi)
+            table += [(i, k, name, float(x), scale) for k, x in enumerate(at)]
+    spark = df.sparkSession
+    if not table:
+        return spark.createDataFrame([], "column_name string, point int, x double, density double")
+
+    def add_up(batches):
+        sums = {i: np.zeros(points) for i in grids}
+        for batch in batches:
+            for i, (at, bandwidth) in grids.items():
+                values = batch.column(i).drop_null().to_numpy(zero_copy_only=False) / bandwidth
+                for start in range(0, len(values), 1024):
+                    sums[i] += np.exp(-0.5 * (at[:, None] - values[None, start : start + 1024]) ** 2).sum(axis=1)
+        for i, total in sums.items():
+            places = [pa.array(np.full(points, i, np.int32)), pa.array(np.arange(points, dtype=np.int32)), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(places, ["place", "point", "part"])
+
+    totals = named.mapInArrow(add_up, "place int, point int, part double").groupBy("place", "point").agg(F.sum("part").alias("_sum"))
+    found = spark.createDataFrame(table, "place int, point int, column_name string, x double, _scale double")
+    return found.join(totals, ["place", "point"]).select(
+        "column_name", "point", "x", (F.col("_sum") * F.col("_scale")).alias("density")
     )
 
 
-def gaussian_density(df: DataFrame, value_col: str, points: int = 200, scale_bins: int = 50) -> DataFrame:
-    """Gaussian kernel density at `points` evenly spaced points from min to max,
-    bandwidth s * n^(-1/5), scaled to the counts of a `scale_bins` histogram.
-    Equal values are grouped first so each distinct value is evaluated once per
-    point. Empty when fewer than two values or zero spread."""
-    values = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("x"))
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    ).collect()[0]
-    spark = df.sparkSession
-    n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
-    if n is None or n < 2 or s is None or not s > 0:
-        return spark.createDataFrame([], "point int, x double, density double")
-    h = s * n ** (-1.0 / 5.0)
-    width = (hi - lo) / scale_bins
-    step = (hi - lo) / (points - 1)
-    distinct = values.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    grid = distinct.select("x", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    at = F.lit(lo) + F.col("point") * F.lit(step)
-    z = (at - F.col("x")) / F.lit(h)
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2.0 * math.pi))
-    summed = grid.groupBy("point").agg(F.sum(F.col("c") * kernel).alias("_k"))
-    return summed.select(
-        F.col("point").cast("int"),
-        (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
-        (F.col("_k") * F.lit(width / h)).alias("density"),
-    )
+def _cross_products(means: np.ndarray):
+    """Sums over the rows of a task for each pair of columns, where both have a value."""
+
+    def add_up(batches):
+        total = None
+        for batch in batches:
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            values = np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns])
+            values = np.where(known > 0, values - means, 0.0)
+            part = np.stack([known.T @ known, values.T @ known, (values**2).T @ known, values.T @ values])
+            total = part if total is None else total + part
+        if total is not None:
+            i, j = np.triu_indices(len(means))
+            n, sums, squares, products = total
+            columns = [i, j, n[i, j], sums[i, j], sums[j, i], squares[i, j], squares[j, i], products[i, j]]
+            names = ["i", "j", "n", "sa", "sb", "saa", "sbb", "sab"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    return add_up
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both are present;
     NULL with fewer than two rows or a constant column.
 
-    Pairs are generated per row with `posexplode` and a higher-order
-    `transform`, so the generated code grows with the number of columns, not
-    with the number of pairs."""
+    Columns are centred on their means, then each task multiplies its rows as small
+    matrices and sends one row per pair."""
     cols = list(columns)
-    p = len(cols)
     spark = df.sparkSession
-    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
-    first = values.select("_v", F.posexplode("_v").alias("i", "va"))
-    partners = F.transform(
-        F.sequence(F.col("i"), F.lit(p - 1)),
-        lambda j: F.struct(j.alias("j"), F.element_at(F.col("_v"), j + 1).alias("vb")),
-    )
-    long = (
-        first.where(F.col("va").isNotNull())
-        .select("i", "va", F.inline(partners))
-        .where(F.col("vb").isNotNull())
-    )
-    agg = long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_pop("va", "vb").alias("_cov"),
-        F.stddev_pop("va").alias("_sa"),
-        F.stddev_pop("vb").alias("_sb"),
-    )
-    r = F.when(F.col("pairs") >= 2, F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb")))
+    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(c) for c in values.columns]).first() if cols else []
+    add_up = _cross_products(np.array([m or 0.0 for m in means]))
+    parts = values.mapInArrow(add_up, "i long, j long, n double, sa double, sb double, saa double, sbb double, sab double")
+    sums = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in parts.columns[2:]])
+
+    def spread(total: str, squares: str) -> Column:
+        left = F.col(squares) - F.col(total) * F.col(total) / F.col("n")
+        return F.when(left > 1e-12 * F.col(squares), left)  # less is the rounding of equal values
+
+    shared = F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")
+    r = F.when(F.col("n") >= 2, shared / F.sqrt(spread("sa", "saa")) / F.sqrt(spread("sb", "sbb")))
     names = spark.createDataFrame(
         [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i],
-        "i int, j int, col_a string, col_b string",
+        "i long, j long, col_a string, col_b string",
     )
-    upper = names.join(agg.select("i", "j", r.alias("r"), "pairs"), ["i", "j"], "left").select(
-        "col_a", "col_b", "r", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs")
+    upper = names.join(sums.where("n > 0").select("i", "j", r.alias("r"), "n"), ["i", "j"], "left").select(
+        "col_a", "col_b", "r", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pairs")
     )
     lower = upper.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "pairs"

@@ -8,12 +8,14 @@ All five folds are evaluated in one plan over the long (row, fold, role) table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions import BAND_LABELS_HYPHEN, value_band
 from panelforge.operators import metrics, splits
-from panelforge.operators.stats import top_ranked
+from panelforge.operators.stats import box_summary, top_ranked
 from panelforge.plans.panel import HOLDOUT, TEMPORAL, panel_snapshot
 
 PANEL_ORDER = ("year", "name_clean")
@@ -81,6 +83,17 @@ def top_errors(residuals: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "name_clean", "year", "age", "team", "actual", "predicted", "residual", "absolute_error")
 
 
+def band_boxes(residuals: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Box-plot numbers of the residuals in each salary band, empty bands included."""
+    bands = residuals.sparkSession.createDataFrame(list(enumerate(labels, start=1)), "band_order int, salary_range string")
+    boxes = box_summary(residuals, "salary_range", "residual").withColumnRenamed("grp", "salary_range")
+    none = F.lit(0).cast("long")
+    return bands.join(boxes, "salary_range", "left").select(
+        "band_order", "salary_range", "q1", "median", "q3", "whisker_low", "whisker_high",
+        F.coalesce("outliers", none).alias("outliers"), F.coalesce("rows", none).alias("rows"),
+    )
+
+
 # Jobs over a source folder -------------------------------------------------
 
 

@@ -49,6 +49,7 @@ from panelforge.plans.evaluation import (
     HOLDOUT_SEED,
     N_FOLDS,
     PANEL_KEY,
+    band_boxes,
     residual_rows,
     temporal_folds,
     top_errors,
@@ -425,6 +426,16 @@ def holdout_band_stats_job(spark: SparkSession, source_folder: str) -> DataFrame
     return metrics.band_stats(holdout_residual_report_job(spark, source_folder), BAND_LABELS_EN_DASH)
 
 
+def residual_band_boxes_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Box-plot numbers of the forest's salary errors per band, for both reports."""
+    reports = {
+        "holdout": band_boxes(holdout_residual_report_job(spark, source_folder), BAND_LABELS_EN_DASH),
+        "last_fold": band_boxes(last_fold_residual_report_job(spark, source_folder), BAND_LABELS_HYPHEN),
+    }
+    holdout, last_fold = (boxes.select(F.lit(name).alias("report"), "*") for name, boxes in reports.items())
+    return holdout.union(last_fold)
+
+
 def holdout_top_errors_job(spark: SparkSession, source_folder: str) -> DataFrame:
     return top_errors(holdout_residual_report_job(spark, source_folder))
 

@@ -38,7 +38,8 @@ from panelforge.functions import (
 from panelforge.operators.dedup import first_by_order
 from panelforge.plans.history import COUNT_COLUMNS, award_history
 from panelforge.session import ensure_checkpoint_dir
-from panelforge.plans.loading import advanced_lines, batting_lines, pay_records
+from panelforge.plans.loading import advanced_lines, bad_salaries, batting_lines, pay_records
+from panelforge.sources.csv_files import read_line_files
 from panelforge.sources.store import TableStore
 from panelforge.sources.tables import (
     ADVANCED,
@@ -117,12 +118,20 @@ class Sources:
     def read(
         cls, spark: SparkSession, folder: str, seasons: Sequence[int] = PANEL_SEASONS
     ) -> "Sources":
-        return cls(
-            batting=batting_lines(read_line_table(spark, folder, BATTING), seasons),
-            advanced=advanced_lines(read_line_table(spark, folder, ADVANCED), seasons),
-            salary=pay_records(read_line_table(spark, folder, PAY)),
-            floors=read_line_table(spark, folder, FLOORS),
-        )
+        lines = [read_line_table(spark, folder, name) for name in (BATTING, ADVANCED, PAY)]
+        return cls.of_lines(*lines, read_line_table(spark, folder, FLOORS), seasons)
+
+    @classmethod
+    def of_lines(
+        cls,
+        batting: DataFrame,
+        advanced: DataFrame,
+        pay: DataFrame,
+        floors: DataFrame,
+        seasons: Sequence[int] = PANEL_SEASONS,
+    ) -> "Sources":
+        """The raw lines of each source, cleaned; unreadable salary lines are left out."""
+        return cls(batting_lines(batting, seasons), advanced_lines(advanced, seasons), pay_records(pay), floors)
 
 
 def loaded_through(sources: "Sources", until) -> "Sources":
@@ -296,6 +305,23 @@ def build_panel_holdout(spark: SparkSession, source_folder: str) -> DataFrame:
     return stored.select(*HOLDOUT_COLUMNS).withColumn("year", F.col("year").cast("int"))
 
 
+def build_panel_from_files(
+    spark: SparkSession, folder: str, floors: DataFrame, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Build and store the temporal panel from the CSV files in `folder`.
+
+    `floors` has the minimum salary of each season. Lines with an unreadable salary go to
+    the table `salary_quarantine` beside the panel.
+    """
+    store = TableStore.for_sources(spark, folder)
+    lines = {name: read_line_files(spark, folder, name, encoding=encoding) for name in (BATTING, ADVANCED, PAY)}
+    store.replace(bad_salaries(lines[PAY]), "salary_quarantine")
+    sources = Sources.of_lines(*lines.values(), floors)
+    rows = temporal_panel(matched_seasons(sources), season_floor_map(floors))
+    stored = store.replace(rows, "panel_temporal", ["year"])
+    return stored.select(*TEMPORAL_COLUMNS).withColumn("year", F.col("year").cast("int"))
+
+
 def panel_from_sources(
     spark: SparkSession, source_folder: str, preset: PanelPreset = TEMPORAL
 ) -> DataFrame:

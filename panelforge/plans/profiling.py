@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import stats
-from panelforge.plans.panel import TEMPORAL_COLUMNS, panel_snapshot, unfloored_snapshot
+from panelforge.plans.panel import (
+    TEMPORAL_COLUMNS,
+    panel_snapshot,
+    season_floor_map,
+    temporal_panel,
+    unfloored_snapshot,
+)
+from panelforge.sources.tables import FLOORS, read_line_table
 
 # Candidate features of the collinearity check and the nine kept for modelling.
 VIF_CANDIDATES = (
@@ -151,23 +158,34 @@ def complete_feature_rows_job(spark: SparkSession, source_folder: str) -> DataFr
 
 
 def histogram_salary_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    values = unfloored_snapshot(spark, source_folder).select(F.lit("target_salary").alias("g"), F.col("target_salary").alias("v"))
-    return stats.equal_width_histogram(values, ["g"], "v", 50).drop("g")
+    rows = unfloored_snapshot(spark, source_folder)
+    return stats.column_histograms(rows, {"salary": F.col("target_salary")}, 50).drop("column_name")
 
 
 def histogram_log_salary_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    values = unfloored_snapshot(spark, source_folder).select(F.lit("log_salary").alias("g"), F.log1p("target_salary").alias("v"))
-    return stats.equal_width_histogram(values, ["g"], "v", 30).drop("g")
+    rows = unfloored_snapshot(spark, source_folder)
+    return stats.column_histograms(rows, {"salary": F.log1p("target_salary")}, 30).drop("column_name")
 
 
 def histogram_features_job(spark: SparkSession, source_folder: str) -> DataFrame:
     panel = _panel(spark, source_folder)
-    long = stats.unpivot_values(panel, stats.numeric_columns(panel))
-    return stats.equal_width_histogram(long, ["column_name"], "value", 30)
+    return stats.column_histograms(panel, {c: F.col(c) for c in stats.numeric_columns(panel)}, 30)
 
 
 def density_curve_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    return stats.gaussian_density(unfloored_snapshot(spark, source_folder), "target_salary", 200, 50)
+    rows = unfloored_snapshot(spark, source_folder)
+    return stats.column_densities(rows, {"salary": F.col("target_salary")}, 200, 50).drop("column_name")
+
+
+def density_features_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Density curves of log salary, before any floor, and of every numeric panel column,
+    scaled to the 30-bin histograms they are drawn over."""
+    rows = unfloored_snapshot(spark, source_folder)
+    floors = season_floor_map(read_line_table(spark, source_folder, FLOORS))
+    panel = temporal_panel(rows, floors)
+    columns = {c: F.col(c) for c in stats.numeric_columns(panel)}
+    log_salary = stats.column_densities(rows, {"log_target_salary": F.log1p("target_salary")}, 200, 30)
+    return stats.column_densities(panel, columns, 200, 30).union(log_salary)
 
 
 def box_stats_job(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -10,6 +10,10 @@
 
 Values are read as text; pandas-style missing tokens become NULL, and the
 declared numeric columns are cast (unreadable text becomes NULL).
+
+`read_line_files` turns the same files into the line tables that the panel jobs
+take. It finds columns by their header, keeps line breaks, outer white space and
+the difference between a missing and an empty text, and leaves amounts as text.
 """
 
 from __future__ import annotations
@@ -20,9 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pyspark.sql.types import StructType
+
 from panelforge.functions import clean_name, parse_amount, strip_rank_prefix
+from panelforge.sources.tables import ADVANCED, BATTING, LINE_SCHEMAS, PANEL_SEASONS, PAY, PAY_FILE
 
 ENCODING = "ISO-8859-1"
+BATTING_FILES = "{year}_stats.csv"
+ADVANCED_FILES = "fg_stats_{year}.csv"
 # Text the original readers treat as missing (pandas' default NA tokens).
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -139,11 +148,82 @@ ADVANCED_TYPES = {
 
 def read_batting_pages(spark: SparkSession, folder: str, seasons: Sequence[int]) -> DataFrame:
     """Batting pages; the name is `Name`, else the second column."""
-    return read_period_files(spark, folder, seasons, "{year}_stats.csv", BATTING_TYPES, name_from_position=1)
+    return read_period_files(spark, folder, seasons, BATTING_FILES, BATTING_TYPES, name_from_position=1)
 
 
 def read_advanced_exports(spark: SparkSession, folder: str, seasons: Sequence[int]) -> DataFrame:
     """Advanced exports; the name is `Name`, else the first column without its rank prefix."""
     return read_period_files(
-        spark, folder, seasons, "fg_stats_{year}.csv", ADVANCED_TYPES, name_from_position=0, strip_rank=True
+        spark, folder, seasons, ADVANCED_FILES, ADVANCED_TYPES, name_from_position=0, strip_rank=True
     )
+
+
+# Line tables ---------------------------------------------------------------
+
+#: How a field keeps its exact text: quotes are doubled, a missing value is an empty
+#: field and an empty text is a quoted one.
+EXACT_TEXT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_MISSING = "\0missing"  # what the reader puts into an empty field; "" would also match an empty text
+_NUMBERED = 40  # bits for the lines of one file, where a source has no line ids
+
+
+def column_key(header: str) -> str:
+    """The column a printed header stands for: `wRC+` is `wrc_plus`, `BB%` is `bb_pct`."""
+    return header.strip("\ufeff \t").lower().replace("%", "_pct").replace("+", "_plus").replace(" ", "_")
+
+
+def _read_lines(spark: SparkSession, path: str, schema: StructType, place: int, encoding: str) -> DataFrame | None:
+    """The lines of one file under the columns of `schema`; None where there is no file."""
+    try:
+        raw = spark.read.options(multiLine=True, encoding=encoding, nullValue=_MISSING, **EXACT_TEXT).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    raw = raw.toDF(*[f"{at}/{header}" for at, header in enumerate(_restore_repeated_headers(raw).columns)])
+    found: dict[str, str] = {}
+    for column in raw.columns:
+        found.setdefault(column_key(column.split("/", 1)[1]), column)
+    if "player" in schema.names and "player" not in found and "name" in found:
+        found["player"] = found["name"]
+    columns = {
+        f.name: F.col(f"`{found[f.name]}`").try_cast(f.dataType) if f.name in found else F.lit(None).cast(f.dataType)
+        for f in schema
+    }
+    if "line_id" not in found:
+        # A file with line breaks inside fields is read in one piece, so this is file order.
+        columns["line_id"] = F.monotonically_increasing_id() + F.lit(place << _NUMBERED)
+    return raw.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def read_line_files(
+    spark: SparkSession, folder: str, source: str, seasons: Sequence[int] = PANEL_SEASONS, encoding: str = "UTF-8"
+) -> DataFrame:
+    """The lines of one source (`season_batting`, `season_advanced` or `pay_records`) from
+    its CSV files in `folder`, with the columns and types of that table.
+
+    Files may order their columns differently; columns that a file lacks are NULL, and so
+    is text in a number's place. Salaries stay text. Lines without a `line_id` are numbered
+    in file order. Per-season files that are absent are skipped; a source without any file
+    raises FileNotFoundError. `source_file` is the name of the file, except for salary
+    lines that carry one.
+    """
+    schema = StructType.fromDDL(LINE_SCHEMAS[source])
+    patterns = {BATTING: BATTING_FILES, ADVANCED: ADVANCED_FILES, PAY: PAY_FILE}
+    names = dict.fromkeys(patterns[source].format(year=season) for season in seasons)
+    lines = None
+    for place, name in enumerate(names):
+        read = _read_lines(spark, f"{folder.rstrip('/')}/{name}", schema, place, encoding)
+        if read is None:
+            continue
+        given = F.coalesce("source_file", F.lit(name)) if source == PAY else F.lit(name)
+        read = read.withColumn("source_file", given)
+        lines = read if lines is None else lines.union(read)
+    if lines is None:
+        raise FileNotFoundError(f"no {patterns[source]} file for any listed season in {folder}")
+    return lines

@@ -24,6 +24,19 @@ ADVANCED = "season_advanced"
 PAY = "pay_records"
 FLOORS = "season_floors"
 
+PAY_FILE = "salaries.csv"
+
+# The columns of each source's lines, as loaded.
+LINE_SCHEMAS: dict[str, str] = {
+    BATTING: "line_id long, source_file string, loaded_at timestamp, rk int, player string, age int, team string,"
+    " lg string, g int, pa int, hr int, ba double, ops double, war double, rpos double, pos string,"
+    " awards string, year int",
+    ADVANCED: "line_id long, source_file string, loaded_at timestamp, name string, team string, pa int, hr int,"
+    " avg double, obp double, slg double, woba double, xwoba double, iso double, babip double, wrc_plus double,"
+    " bsr double, off double, def double, bb_pct double, k_pct double, war double, year int",
+    PAY: "line_id long, source_file string, loaded_at timestamp, name string, year int, salary string, team string",
+}
+
 
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table stored as `{folder}/{name}.parquet`."""

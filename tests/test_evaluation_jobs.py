@@ -87,3 +87,12 @@ def test_value_bands_are_right_closed(spark):
     df = spark.createDataFrame([(0.0,), (2e6,), (2000001.0,), (2e7,), (20000001.0,), (None,)], "a double")
     got = [r.b for r in df.select(value_band("a").alias("b")).collect()]
     assert got == [None, "Under $2M", "$2M-$10M", "$10M-$20M", "Over $20M", None]
+
+
+def test_band_boxes_include_empty_bands(spark):
+    rows = [("low", float(v)) for v in (1, 2, 3, 4, 100)] + [("high", 7.0), (None, 1.0)]
+    residuals = spark.createDataFrame(rows, "salary_range string, residual double")
+    low, mid, high = evaluation.band_boxes(residuals, ["low", "mid", "high"]).orderBy("band_order").collect()
+    assert tuple(low)[2:] == (2.0, 3.0, 4.0, 1.0, 4.0, 1, 5)
+    assert tuple(mid)[2:] == (None, None, None, None, None, 0, 0)
+    assert tuple(high)[2:] == (7.0, 7.0, 7.0, 7.0, 7.0, 0, 1)

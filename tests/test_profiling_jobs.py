@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge.operators import stats
 from panelforge.plans import profiling
@@ -107,3 +108,37 @@ def test_approximate_quartiles_stay_within_rank_tolerance(spark, medium_folder):
             target = p * (len(v) - 1) + 1
             ranks = np.nonzero(v == q)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * len(v) + 1e-9, (c, p)
+
+
+def test_quantiles_of_a_frequent_value_and_of_weighted_values(spark):
+    rows = [("a", 5.0)] * 5000 + [("a", float(i)) for i in range(100)] + [("b", 1.0), ("b", 2.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    probs = {"low": 0.01, "q50": 0.5, "high": 0.999}
+    found = {r.g: r for r in stats.exact_quantiles(df, ["g"], "v", probs).collect()}
+    expected = np.quantile([v for g, v in rows if g == "a"], list(probs.values()))
+    assert np.allclose([found["a"][p] for p in probs], expected)
+    assert found["b"].q50 == 1.5
+    counted = spark.createDataFrame([("a", 1.0, 3), ("a", 9.0, 1)], "g string, v double, times int")
+    assert stats.exact_quantiles(counted, ["g"], "v", {"q": 0.75}, "times").first().q == 3.0
+
+
+def test_densities_match_a_direct_sum(spark):
+    rng = np.random.default_rng(3)
+    values = np.round(rng.lognormal(2, 1, 3000), 1)
+    rows = [(float(v), 4.0, None) for v in values] + [(None, 4.0, 1.0), (float("nan"), 4.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
+    found = stats.column_densities(df, {c: F.col(c) for c in "abc"}, points=50, scale_bins=30).toPandas()
+    assert set(found["column_name"]) == {"a"}
+    h, at = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 50)
+    kernel = np.exp(-0.5 * ((at[:, None] - values) / h) ** 2).sum(axis=1) / np.sqrt(2 * np.pi)
+    found = found.sort_values("point")
+    assert np.allclose(found["x"], at)
+    assert np.allclose(found["density"], kernel / h * np.ptp(values) / 30)
+
+
+def test_density_features_cover_every_numeric_column(spark, small_folder):
+    found = profiling.density_features_job(spark, small_folder).groupBy("column_name").count().collect()
+    panel = panel_from_sources(spark, small_folder)
+    assert {r.column_name for r in found} <= {*stats.numeric_columns(panel), "log_target_salary"}
+    assert {"log_target_salary", "salary_real", "war_fg"} <= {r.column_name for r in found}
+    assert {r["count"] for r in found} == {200}

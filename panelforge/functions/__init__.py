@@ -4,6 +4,7 @@ from panelforge.functions.text import (
     clean_name,
     fold_accents,
     match_key,
+    repair_decoding,
     strip_rank_prefix,
 )
 from panelforge.functions.money import is_decimal_text, parse_amount, currency_digits
@@ -23,6 +24,7 @@ __all__ = [
     "clean_name",
     "fold_accents",
     "match_key",
+    "repair_decoding",
     "strip_rank_prefix",
     "is_decimal_text",
     "parse_amount",

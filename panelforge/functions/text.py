@@ -40,6 +40,15 @@ def strip_rank_prefix(c: Column | str) -> Column:
     return clean_name(F.regexp_replace(_col(c), _LEADING_DIGITS, ""))
 
 
+def repair_decoding(c: Column | str) -> Column:
+    """The text that UTF-8 bytes spell where they were read as Latin-1 (`JosÃ©` gives
+    `José`); NULL for any text that is not such a misreading. Repairs one misreading."""
+    text = _col(c)
+    latin = text.rlike(r"^[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*\z")
+    spelt = F.encode(text, "ISO-8859-1").cast("string")
+    return F.when(latin, F.when(F.is_valid_utf8(spelt), spelt))
+
+
 def match_key(c: Column | str) -> Column:
     """Case-insensitive join key of a cleaned name; accents are not folded."""
     return F.lower(_col(c))

@@ -167,17 +167,16 @@ def first_advanced(advanced: DataFrame) -> DataFrame:
 
 
 def top_salary(salary: DataFrame) -> DataFrame:
-    """Per (key, year): the largest positive salary."""
-    return (
-        _keyed(salary)
-        .where(F.col("salary_numeric") > 0)
-        .groupBy("key", "year")
-        .agg(F.max("salary_numeric").alias("target_salary"))
+    """Per (key, year): the largest positive salary and the first line that has it."""
+    paid = _keyed(salary).where(F.col("salary_numeric") > 0)
+    best = first_by_order(paid, ["key", "year"], [-F.col("salary_numeric"), F.col("line_id")], ["salary_numeric", "line_id"])
+    return best.select(
+        "key", "year", F.col("salary_numeric").alias("target_salary"), F.col("line_id").alias("salary_line_id")
     )
 
 
 def matched_seasons(sources: Sources, history: DataFrame | None = None) -> DataFrame:
-    """Panel rows before any salary floor, with the kept batting `line_id`.
+    """Panel rows before any salary floor, with the ids of the three kept lines.
 
     `history` is the award history by batting line (computed when omitted).
     """
@@ -219,6 +218,8 @@ def matched_seasons(sources: Sources, history: DataFrame | None = None) -> DataF
             {t: f"{t.lower()}_5yr" for t in AWARD_WEIGHTS}, AWARD_WEIGHTS
         ).alias("career_award_score"),
         F.col("line_id").alias("batting_line_id"),
+        F.col("a_line_id").alias("advanced_line_id"),
+        "salary_line_id",
     )
 
 

@@ -60,7 +60,8 @@ award_history AS (
 joined_lines AS (
     SELECT b.*, a.line_id AS a_line_id, a.wrc_plus, a.woba, a.xwoba, a.bsr, a.off, a.def, a.iso,
            a.babip, a.avg AS f_avg, a.obp AS f_obp, a.slg AS f_slg, a.hr AS f_hr, a.bb_pct,
-           a.k_pct, a.war AS war_fg, s.salary_numeric AS target_salary
+           a.k_pct, a.war AS war_fg, s.salary_numeric AS target_salary,
+           s.line_id AS s_line_id
     FROM batting_loaded b
     JOIN advanced_loaded a ON lower(b.name_clean) = lower(a.name_clean) AND b.year = a.year
     JOIN pay_loaded s ON lower(b.name_clean) = lower(s.name_clean) AND b.year = s.year
@@ -69,7 +70,8 @@ joined_lines AS (
 kept_matches AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY name_clean, year
-                                     ORDER BY pa DESC NULLS LAST, line_id, target_salary DESC, a_line_id) AS rn
+                                     ORDER BY pa DESC NULLS LAST, line_id, target_salary DESC, a_line_id,
+                                              s_line_id) AS rn
         FROM joined_lines
     ) WHERE rn = 1
 ),

@@ -24,6 +24,11 @@ ADVANCED = "season_advanced"
 PAY = "pay_records"
 FLOORS = "season_floors"
 
+# Which player a line of each source belongs to.
+BATTING_PLAYERS = "batting_players"
+ADVANCED_PLAYERS = "advanced_players"
+PAY_PLAYERS = "pay_players"
+
 PAY_FILE = "salaries.csv"
 
 # The columns of each source's lines, as loaded.

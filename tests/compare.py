@@ -8,7 +8,8 @@ from collections.abc import Sequence
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("season_batting", "season_advanced", "pay_records", "season_floors")
+SOURCE_TABLES = ("season_batting", "season_advanced", "pay_records", "season_floors",
+                 "batting_players", "advanced_players", "pay_players")
 
 
 def reference_frame(folder: str, sql: str) -> pd.DataFrame:

@@ -12,8 +12,9 @@ ensembles are fitted with MLlib:
 MLlib's boosting fits each tree to twice the residual (the squared-error
 gradient), so `stepSize` is half the learning rate it reproduces. Forests are
 capped at depth 8 (unbounded depth is not available in MLlib, and attribution
-cost grows with leaves). Training rows are hash-partitioned by key and sorted,
-so a seeded fit with the same number of shuffle partitions gives the same model.
+cost grows with leaves). Training rows are hash-partitioned by key into a number of
+partitions that follows from their count, and sorted, so a seeded fit gives the same
+model on any cluster.
 Fitted models are stored under their settings and a fingerprint of their training
 rows, and reused.
 """
@@ -43,15 +44,16 @@ from panelforge.operators.features import (
     vector_pipeline,
     with_features,
 )
+from panelforge.operators.sequence import sequence_positions
 from panelforge.operators.stats import top_ranked
 from panelforge.plans.evaluation import (
     HOLDOUT_FRACTION,
     HOLDOUT_SEED,
     N_FOLDS,
     PANEL_KEY,
+    PANEL_ORDER,
     band_boxes,
     residual_rows,
-    temporal_folds,
     top_errors,
 )
 from panelforge.plans.panel import HOLDOUT, TEMPORAL, panel_snapshot
@@ -75,11 +77,12 @@ MODELS = ("random_forest", "boosted_slow", "boosted_fast")
 SEED = 42
 FOREST_DEPTH = 8
 # Concurrent fits; MLlib jobs from several threads share the cluster.
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 8
+_ROWS_PER_PARTITION = 5000
 
 
 def estimator(kind: str, seed: int = SEED):
-    common = {"labelCol": "label", "featuresCol": "features", "seed": seed, "maxMemoryInMB": 64}
+    common = {"labelCol": "label", "featuresCol": "features", "seed": seed}
     if kind == "random_forest":
         return RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", maxDepth=FOREST_DEPTH, **common)
     if kind == "boosted_slow":
@@ -124,8 +127,8 @@ def design(panel: DataFrame, spec: FeatureSpec) -> Design:
     return Design(with_features(panel, spec, levels), spec, levels)
 
 
-def _training_layout(df: DataFrame) -> DataFrame:
-    return df.repartition(default_partitions(df.sparkSession), *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
+def _training_layout(df: DataFrame, rows: int) -> DataFrame:
+    return df.repartition(max(1, -(-rows // _ROWS_PER_PARTITION)), *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
 
 
 def _fingerprint(train: DataFrame, names: Sequence[str]) -> str:
@@ -157,14 +160,15 @@ def fit(design_: Design, train: DataFrame, kind: str, store: TableStore, tag: st
     """
     model = model or estimator(kind)
     names = design_.names
-    base = f"models/{tag}/{kind}-{len(names)}f-{_settings(model)}-{_fingerprint(train, names)}"
+    rows = _fingerprint(train, names)
+    base = f"models/{tag}/{kind}-{len(names)}f-{_settings(model)}-{rows}"
     published = store.published(base)
     if published:
         return Fitted(kind, PipelineModel.load(f"{published}/pipeline"), published)
     path = store.path(f"{base}/{uuid4().hex}")
     empty = _features_without_values(train, design_.spec)
     stages = vector_pipeline(design_.spec, design_.levels, empty).getStages() + [model]
-    fitted = Pipeline(stages=stages).fit(_training_layout(train))
+    fitted = Pipeline(stages=stages).fit(_training_layout(train, int(rows.split("-")[0])))
     fitted.stages[-1].write().save(f"{path}/trees")
     fitted.write().save(f"{path}/pipeline")
     store.publish(base, path)
@@ -180,19 +184,23 @@ def score(fitted: Fitted, rows: DataFrame) -> DataFrame:
 
 @dataclass
 class TemporalSetup:
+    """The design with each row's place in time order, which alone decides the folds."""
+
     design: Design
-    folds: DataFrame
+    sizes: dict[int, tuple[int, int]]  # training and test rows by fold
     store: TableStore
 
     def fold_rows(self, fold: int, role: str) -> DataFrame:
-        picked = self.folds.where((F.col("fold") == fold) & (F.col("role") == role)).select(*PANEL_KEY)
-        return self.design.rows.join(picked, list(PANEL_KEY))
+        n_train, n_test = self.sizes[fold]
+        first, last = (0, n_train) if role == "train" else (n_train, n_train + n_test)
+        return self.design.rows.where((F.col("_place") >= first) & (F.col("_place") < last))
 
 
 def temporal_setup(spark: SparkSession, folder: str, spec: FeatureSpec = TEMPORAL_FEATURES) -> TemporalSetup:
     panel = panel_snapshot(spark, folder, TEMPORAL)
-    folds = temporal_folds(panel).checkpoint(eager=True)
-    return TemporalSetup(design(panel, spec), folds, TableStore.for_sources(spark, folder))
+    placed = sequence_positions(panel, PANEL_ORDER, position_col="_place").checkpoint(eager=True)
+    sizes = {fold: (n_train, n_test) for fold, n_train, n_test in splits.fold_sizes(placed.count(), N_FOLDS)}
+    return TemporalSetup(design(placed, spec), sizes, TableStore.for_sources(spark, folder))
 
 
 def fit_fold(setup: TemporalSetup, fold: int, kind: str) -> Fitted:
@@ -217,9 +225,8 @@ def cross_validate(setup: TemporalSetup, kinds: Sequence[str] = MODELS, n_folds:
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
-    sizes = setup.folds.groupBy("fold").agg(
-        F.count_if(F.col("role") == "train").cast("bigint").alias("n_train"),
-        F.count_if(F.col("role") == "test").cast("bigint").alias("n_test"),
+    sizes = preds.sparkSession.createDataFrame(
+        [(fold, *setup.sizes[fold]) for fold in range(1, n_folds + 1)], "fold int, n_train long, n_test long"
     )
     m = metrics.regression_metrics(preds, ["model", "fold"]).join(sizes, "fold")
     return m.select("model", F.col("fold").cast("int"), "n_train", "n_test", "mae", "mape", "r2"), fitted

@@ -175,10 +175,11 @@ def top_salary(salary: DataFrame) -> DataFrame:
     )
 
 
-def matched_seasons(sources: Sources, history: DataFrame | None = None) -> DataFrame:
+def matched_seasons(sources: Sources, history: DataFrame | None = None, paid: bool = True) -> DataFrame:
     """Panel rows before any salary floor, with the ids of the three kept lines.
 
-    `history` is the award history by batting line (computed when omitted).
+    `history` is the award history by batting line (computed when omitted). With `paid`
+    off, these are the player-seasons that lack nothing but a positive salary.
     """
     if history is None:
         history = award_history(sources.batting)
@@ -187,7 +188,12 @@ def matched_seasons(sources: Sources, history: DataFrame | None = None) -> DataF
         "key", "year", *[F.col(c).alias(f"a_{c}") for c in ADVANCED_PAYLOAD]
     )
     sal = top_salary(sources.salary)
-    joined = batting.join(adv, ["key", "year"]).join(sal, ["key", "year"])
+    joined = batting.join(adv, ["key", "year"])
+    if paid:
+        joined = joined.join(sal, ["key", "year"])
+    else:
+        nothing = {"target_salary": F.lit(None).cast("double"), "salary_line_id": F.lit(None).cast("long")}
+        joined = joined.join(sal, ["key", "year"], "left_anti").withColumns(nothing)
     counts = history.select("line_id", *COUNT_COLUMNS)
     joined = joined.join(counts, "line_id", "left")
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in COUNT_COLUMNS}
@@ -252,32 +258,24 @@ def with_season_floor(unfloored: DataFrame, floors: dict[int, int], base_season:
     )
 
 
+def with_groups(rows: DataFrame, preset: PanelPreset) -> DataFrame:
+    """Add whether a player counts as a veteran and the position group."""
+    veteran = F.when(F.col("age") >= preset.veteran_age, 1).otherwise(0)
+    return rows.withColumns({"is_veteran": veteran, "pos_group": position_group("pos", preset.position_rules)})
+
+
 def temporal_panel(unfloored: DataFrame, floors: dict[int, int], preset: PanelPreset = TEMPORAL) -> DataFrame:
     """Keep rows at or above their season floor; rebase salaries to the base season."""
     floored = with_season_floor(unfloored, floors, preset.base_season).where(
         F.col("target_salary") >= F.col("min_salary")
     )
-    return floored.withColumns(
-        {
-            "is_veteran": F.when(F.col("age") >= preset.veteran_age, 1).otherwise(0),
-            "pos_group": position_group("pos", preset.position_rules),
-        }
-    ).select(*TEMPORAL_COLUMNS)
+    return with_groups(floored, preset).select(*TEMPORAL_COLUMNS)
 
 
 def holdout_panel(unfloored: DataFrame, preset: PanelPreset = HOLDOUT) -> DataFrame:
     """Keep rows at or above a flat floor; coarse groups and age squared."""
-    return (
-        unfloored.where(F.col("target_salary") >= F.lit(preset.flat_floor))
-        .withColumns(
-            {
-                "is_veteran": F.when(F.col("age") >= preset.veteran_age, 1).otherwise(0),
-                "pos_group": position_group("pos", preset.position_rules),
-                "age_squared": (F.col("age") * F.col("age")).cast("int"),
-            }
-        )
-        .select(*HOLDOUT_COLUMNS)
-    )
+    kept = with_groups(unfloored.where(F.col("target_salary") >= F.lit(preset.flat_floor)), preset)
+    return kept.withColumn("age_squared", (F.col("age") * F.col("age")).cast("int")).select(*HOLDOUT_COLUMNS)
 
 
 # Jobs over a source folder -------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelforge.functions import BAND_LABELS_HYPHEN, value_band
 from panelforge.operators import metrics, splits
 from panelforge.operators.stats import box_summary, top_ranked
-from panelforge.plans.panel import HOLDOUT, TEMPORAL, panel_snapshot
+from panelforge.plans.panel import HOLDOUT, TEMPORAL, panel_from_sources
 
 PANEL_ORDER = ("year", "name_clean")
 PANEL_KEY = ("name_clean", "year")
@@ -98,7 +98,7 @@ def band_boxes(residuals: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def _temporal(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    panel = panel_snapshot(spark, folder, TEMPORAL)
+    panel = panel_from_sources(spark, folder, TEMPORAL)
     return panel, temporal_folds(panel)
 
 
@@ -117,7 +117,7 @@ def fold_periods_job(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def holdout_split_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    panel = panel_snapshot(spark, source_folder, HOLDOUT)
+    panel = panel_from_sources(spark, source_folder, HOLDOUT)
     return splits.seeded_holdout(panel.select(*PANEL_KEY), PANEL_KEY, HOLDOUT_FRACTION, HOLDOUT_SEED)
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from panelforge.functions import AWARD_TOKENS, award_flag
 from panelforge.operators.sequence import trailing_sums
 from panelforge.plans.loading import batting_lines
-from panelforge.sources.store import TableStore
+from panelforge.sources.store import TableStore, files_version
 from panelforge.sources.tables import BATTING, read_line_table
 
+HISTORY = "award_history"
 HISTORY_LINES = 5
 COUNT_COLUMNS = tuple(f"{t.lower()}_5yr" for t in AWARD_TOKENS)
 HISTORY_COLUMNS = ("line_id", "name_clean", "year", *COUNT_COLUMNS)
@@ -54,5 +55,12 @@ def build_award_history(spark: SparkSession, source_folder: str) -> DataFrame:
     """Compute and store the award history table reused by the panel jobs."""
     store = TableStore.for_sources(spark, source_folder)
     batting = batting_lines(read_line_table(spark, source_folder, BATTING))
-    stored = store.replace(award_history(batting), "award_history")
-    return stored.select(*HISTORY_COLUMNS)
+    return store.replace(award_history(batting), HISTORY, source=files_version(spark, source_folder, [BATTING]))
+
+
+def stored_award_history(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The stored award history, built first where it is missing or older than its source."""
+    store = TableStore.for_sources(spark, source_folder)
+    if store.source(HISTORY) == files_version(spark, source_folder, [BATTING]):
+        return store.read(HISTORY)
+    return build_award_history(spark, source_folder)

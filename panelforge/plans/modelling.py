@@ -56,7 +56,7 @@ from panelforge.plans.evaluation import (
     residual_rows,
     top_errors,
 )
-from panelforge.plans.panel import HOLDOUT, TEMPORAL, panel_snapshot
+from panelforge.plans.panel import HOLDOUT, TEMPORAL, build_panel_holdout, panel_from_sources
 from panelforge.session import default_partitions
 from panelforge.sources.store import TableStore
 
@@ -197,7 +197,7 @@ class TemporalSetup:
 
 
 def temporal_setup(spark: SparkSession, folder: str, spec: FeatureSpec = TEMPORAL_FEATURES) -> TemporalSetup:
-    panel = panel_snapshot(spark, folder, TEMPORAL)
+    panel = panel_from_sources(spark, folder, TEMPORAL)
     placed = sequence_positions(panel, PANEL_ORDER, position_col="_place").checkpoint(eager=True)
     sizes = {fold: (n_train, n_test) for fold, n_train, n_test in splits.fold_sizes(placed.count(), N_FOLDS)}
     return TemporalSetup(design(placed, spec), sizes, TableStore.for_sources(spark, folder))
@@ -287,7 +287,7 @@ def explain_rows(design_: Design, rows: DataFrame, worst: DataFrame, fitted: Fit
 
 
 def feature_matrix_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    panel = panel_snapshot(spark, source_folder, TEMPORAL)
+    panel = panel_from_sources(spark, source_folder, TEMPORAL)
     levels = category_levels(panel, TEMPORAL_FEATURES.categorical)
     return long_features(panel, TEMPORAL_FEATURES, levels, PANEL_KEY)
 
@@ -380,8 +380,8 @@ class HoldoutSetup:
         return self.design.rows.where(F.col("is_test") == F.lit(test))
 
 
-def holdout_setup(spark: SparkSession, folder: str) -> HoldoutSetup:
-    panel = panel_snapshot(spark, folder, HOLDOUT)
+def holdout_setup(spark: SparkSession, folder: str, store_panel: bool = False) -> HoldoutSetup:
+    panel = build_panel_holdout(spark, folder) if store_panel else panel_from_sources(spark, folder, HOLDOUT)
     marked = splits.seeded_holdout(panel, PANEL_KEY, HOLDOUT_FRACTION, HOLDOUT_SEED).checkpoint(eager=True)
     return HoldoutSetup(design(marked, HOLDOUT_FEATURES), TableStore.for_sources(spark, folder))
 
@@ -400,7 +400,7 @@ def holdout_residuals(setup: HoldoutSetup, forest: Fitted) -> DataFrame:
 
 
 def train_holdout_models_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    setup = holdout_setup(spark, source_folder)
+    setup = holdout_setup(spark, source_folder, store_panel=True)
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         fitted = list(pool.map(lambda k: fit_holdout(setup, k), MODELS))
     parts = [holdout_predictions(setup, f).withColumn("model", F.lit(f.kind)) for f in fitted]

@@ -36,11 +36,10 @@ from panelforge.functions import (
     weighted_score,
 )
 from panelforge.operators.dedup import first_by_order
-from panelforge.plans.history import COUNT_COLUMNS, award_history
-from panelforge.session import ensure_checkpoint_dir
+from panelforge.plans.history import COUNT_COLUMNS, award_history, stored_award_history
 from panelforge.plans.loading import advanced_lines, bad_salaries, batting_lines, pay_records
 from panelforge.sources.csv_files import read_line_files
-from panelforge.sources.store import TableStore
+from panelforge.sources.store import TableStore, files_version
 from panelforge.sources.tables import (
     ADVANCED,
     BATTING,
@@ -81,6 +80,10 @@ HOLDOUT = PanelPreset(
     age_squared=True,
 )
 
+PLAYER_SEASONS = "player_seasons"
+# Named in the stored merge; raise it with every change of the rules that make its rows.
+MERGE_RULES = 1
+
 BATTING_PAYLOAD = (
     "line_id", "team", "age", "lg", "g", "pa", "hr", "ba", "ops", "war", "rpos", "pos", "awards",
 )
@@ -112,14 +115,14 @@ class Sources:
     batting: DataFrame
     advanced: DataFrame
     salary: DataFrame
-    floors: DataFrame
+    floors: DataFrame | None
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, seasons: Sequence[int] = PANEL_SEASONS
+        cls, spark: SparkSession, folder: str, seasons: Sequence[int] = PANEL_SEASONS, with_floors: bool = True
     ) -> "Sources":
         lines = [read_line_table(spark, folder, name) for name in (BATTING, ADVANCED, PAY)]
-        return cls.of_lines(*lines, read_line_table(spark, folder, FLOORS), seasons)
+        return cls.of_lines(*lines, read_line_table(spark, folder, FLOORS) if with_floors else None, seasons)
 
     @classmethod
     def of_lines(
@@ -127,7 +130,7 @@ class Sources:
         batting: DataFrame,
         advanced: DataFrame,
         pay: DataFrame,
-        floors: DataFrame,
+        floors: DataFrame | None,
         seasons: Sequence[int] = PANEL_SEASONS,
     ) -> "Sources":
         """The raw lines of each source, cleaned; unreadable salary lines are left out."""
@@ -281,27 +284,36 @@ def holdout_panel(unfloored: DataFrame, preset: PanelPreset = HOLDOUT) -> DataFr
 # Jobs over a source folder -------------------------------------------------
 
 
+def player_seasons(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The merged panel rows before any salary floor, from a stored table.
+
+    The table is built when it is missing or a source has changed since, so the jobs that
+    report on the panel share one merge."""
+    store = TableStore.for_sources(spark, source_folder)
+    version = f"{MERGE_RULES}-{files_version(spark, source_folder, [BATTING, ADVANCED, PAY])}"
+    if store.source(PLAYER_SEASONS) == version:
+        return store.read(PLAYER_SEASONS)
+    sources = Sources.read(spark, source_folder, with_floors=False)
+    rows = matched_seasons(sources, stored_award_history(spark, source_folder))
+    return store.replace(rows, PLAYER_SEASONS, ["year"], version)
+
+
 def panel_frames(spark: SparkSession, source_folder: str) -> tuple[Sources, DataFrame, dict[int, int]]:
     """Sources, the unfloored panel and the season floors of a source folder."""
     sources = Sources.read(spark, source_folder)
-    unfloored = matched_seasons(sources)
-    return sources, unfloored, season_floor_map(sources.floors)
+    return sources, player_seasons(spark, source_folder), season_floor_map(sources.floors)
 
 
 def build_panel_temporal(spark: SparkSession, source_folder: str) -> DataFrame:
     """Build and store the temporal panel, partitioned by season."""
-    _, unfloored, floors = panel_frames(spark, source_folder)
     store = TableStore.for_sources(spark, source_folder)
-    stored = store.replace(temporal_panel(unfloored, floors), "panel_temporal", ["year"])
-    return stored.select(*TEMPORAL_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return store.replace(panel_from_sources(spark, source_folder), "panel_temporal", ["year"])
 
 
 def build_panel_holdout(spark: SparkSession, source_folder: str) -> DataFrame:
     """Build and store the holdout panel, partitioned by season."""
-    _, unfloored, _ = panel_frames(spark, source_folder)
     store = TableStore.for_sources(spark, source_folder)
-    stored = store.replace(holdout_panel(unfloored), "panel_holdout", ["year"])
-    return stored.select(*HOLDOUT_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return store.replace(panel_from_sources(spark, source_folder, HOLDOUT), "panel_holdout", ["year"])
 
 
 def build_panel_from_files(
@@ -317,29 +329,14 @@ def build_panel_from_files(
     store.replace(bad_salaries(lines[PAY]), "salary_quarantine")
     sources = Sources.of_lines(*lines.values(), floors)
     rows = temporal_panel(matched_seasons(sources), season_floor_map(floors))
-    stored = store.replace(rows, "panel_temporal", ["year"])
-    return stored.select(*TEMPORAL_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return store.replace(rows, "panel_temporal", ["year"])
 
 
 def panel_from_sources(
     spark: SparkSession, source_folder: str, preset: PanelPreset = TEMPORAL
 ) -> DataFrame:
-    """The panel of a preset computed from the sources (not read from storage)."""
-    _, unfloored, floors = panel_frames(spark, source_folder)
+    """The panel of a preset. Only presets with season floors read these."""
+    rows = player_seasons(spark, source_folder)
     if preset.season_floors:
-        return temporal_panel(unfloored, floors, preset)
-    return holdout_panel(unfloored, preset)
-
-
-def panel_snapshot(spark: SparkSession, source_folder: str, preset: PanelPreset = TEMPORAL) -> DataFrame:
-    """The panel of a preset, materialised once in the checkpoint folder so a
-    job that reads it several times does not recompute the merge."""
-    ensure_checkpoint_dir(spark)
-    return panel_from_sources(spark, source_folder, preset).checkpoint(eager=True)
-
-
-def unfloored_snapshot(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The merged panel rows before any floor, materialised once."""
-    ensure_checkpoint_dir(spark)
-    _, unfloored, _ = panel_frames(spark, source_folder)
-    return unfloored.checkpoint(eager=True)
+        return temporal_panel(rows, season_floor_map(read_line_table(spark, source_folder, FLOORS)), preset)
+    return holdout_panel(rows, preset)

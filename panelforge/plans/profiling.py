@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import stats
-from panelforge.plans.panel import (
-    TEMPORAL_COLUMNS,
-    panel_snapshot,
-    season_floor_map,
-    temporal_panel,
-    unfloored_snapshot,
-)
-from panelforge.sources.tables import FLOORS, read_line_table
+from panelforge.plans.panel import TEMPORAL_COLUMNS, panel_from_sources, player_seasons
 
 # Candidate features of the collinearity check and the nine kept for modelling.
 VIF_CANDIDATES = (
@@ -28,7 +21,7 @@ CORRELATION_THRESHOLD = 0.9
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_snapshot(spark, folder).select(*TEMPORAL_COLUMNS)
+    return panel_from_sources(spark, folder).select(*TEMPORAL_COLUMNS)
 
 
 def null_profile(panel: DataFrame, top: int = 10) -> DataFrame:
@@ -158,12 +151,12 @@ def complete_feature_rows_job(spark: SparkSession, source_folder: str) -> DataFr
 
 
 def histogram_salary_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    rows = unfloored_snapshot(spark, source_folder)
+    rows = player_seasons(spark, source_folder)
     return stats.column_histograms(rows, {"salary": F.col("target_salary")}, 50).drop("column_name")
 
 
 def histogram_log_salary_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    rows = unfloored_snapshot(spark, source_folder)
+    rows = player_seasons(spark, source_folder)
     return stats.column_histograms(rows, {"salary": F.log1p("target_salary")}, 30).drop("column_name")
 
 
@@ -173,16 +166,14 @@ def histogram_features_job(spark: SparkSession, source_folder: str) -> DataFrame
 
 
 def density_curve_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    rows = unfloored_snapshot(spark, source_folder)
+    rows = player_seasons(spark, source_folder)
     return stats.column_densities(rows, {"salary": F.col("target_salary")}, 200, 50).drop("column_name")
 
 
 def density_features_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Density curves of log salary, before any floor, and of every numeric panel column,
     scaled to the 30-bin histograms they are drawn over."""
-    rows = unfloored_snapshot(spark, source_folder)
-    floors = season_floor_map(read_line_table(spark, source_folder, FLOORS))
-    panel = temporal_panel(rows, floors)
+    panel, rows = _panel(spark, source_folder), player_seasons(spark, source_folder)
     columns = {c: F.col(c) for c in stats.numeric_columns(panel)}
     log_salary = stats.column_densities(rows, {"log_target_salary": F.log1p("target_salary")}, 200, 30)
     return stats.column_densities(panel, columns, 200, 30).union(log_salary)

@@ -25,7 +25,6 @@ from panelforge.sources.store import TableStore
 MERGED_PAY = "pay_records_merged"
 MERGED_PAY_COLUMNS = ("line_id", "year", "source_file", "name_clean", "salary_numeric")
 PANEL = "panel_temporal"
-STAGED_PANEL = "_staging/panel_temporal"
 
 
 def _batch_tag(since: dt.datetime, until: dt.datetime) -> str:
@@ -36,10 +35,17 @@ def latest_load(df: DataFrame) -> dt.datetime | None:
     return df.agg(F.max("loaded_at")).collect()[0][0]
 
 
+def _latest_of(sources: Sources) -> dt.datetime | None:
+    times = [lines.select("loaded_at") for lines in (sources.batting, sources.advanced, sources.salary)]
+    return latest_load(times[0].union(times[1]).union(times[2]))
+
+
 def store_pay_records(store: TableStore, pay_raw: DataFrame, through: dt.datetime) -> None:
     """Initial state: readable salary lines loaded at or before `through`."""
     lines = pay_records(pay_raw.where(F.col("loaded_at") <= F.lit(through)))
     store.replace(lines.withColumn("batch", F.lit("initial")), MERGED_PAY, ["batch"])
+    bad = bad_salaries(pay_raw.where(F.col("loaded_at") <= F.lit(through)))
+    store.replace(bad.withColumn("batch", F.lit("initial")), "salary_quarantine_merged", ["batch"])
     store.write_state(MERGED_PAY, {"loaded_through": through.isoformat()})
 
 
@@ -91,34 +97,28 @@ def refresh_panel(store: TableStore, sources: Sources, since: dt.datetime) -> li
     """Recompute the panel rows of affected seasons from all lines and swap
     those season partitions; an affected season left with no rows is emptied,
     and other seasons keep their stored rows."""
-    until = latest_load(
-        sources.batting.select("loaded_at")
-        .unionByName(sources.advanced.select("loaded_at"))
-        .unionByName(sources.salary.select("loaded_at"))
-    )
+    until = _latest_of(sources)
     seasons = affected_seasons(sources, since)
     if seasons:
         floors = season_floor_map(sources.floors)
         panel = temporal_panel(matched_seasons(sources), floors).where(F.col("year").isin(seasons))
-        # Stage the rows once so they are computed once, and so the seasons
-        # that end up with no rows at all are known before the swap.
-        store.write(panel, STAGED_PANEL, ["year"])
-        staged = store.spark.read.schema(panel.schema).parquet(store.path(STAGED_PANEL))
-        present = {int(r.year) for r in staged.select("year").distinct().collect()}
-        store.replace_partitions(staged.select(*panel.columns), PANEL, ["year"])
-        store.empty_partitions(PANEL, "year", sorted(set(seasons) - present))
+        store.replace_partitions(panel, PANEL, ["year"], seasons)
     if until is not None:
         store.write_state(PANEL, {"loaded_through": max(until, since).isoformat()})
     return seasons
 
 
 def stored_panel(store: TableStore) -> DataFrame:
-    return store.read(PANEL).select(*TEMPORAL_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return store.read(PANEL).select(*TEMPORAL_COLUMNS)
 
 
 def refresh_changed_seasons(spark: SparkSession, store: TableStore, sources: Sources) -> DataFrame:
-    """Catch the stored panel up from its recorded load time."""
+    """Catch the stored panel up from its recorded load time. A panel without one, such as
+    one that was just built, is stored anew and gets one."""
     state = store.read_state(PANEL)
-    since = dt.datetime.fromisoformat(state["loaded_through"])
-    refresh_panel(store, sources, since)
+    if state is None:
+        store_panel(store, sources)
+        refresh_panel(store, sources, _latest_of(sources))
+    else:
+        refresh_panel(store, sources, dt.datetime.fromisoformat(state["loaded_through"]))
     return stored_panel(store)

@@ -87,7 +87,7 @@ def start_award_history(
 
 
 def stored_award_history(store: TableStore) -> DataFrame:
-    return store.read("award_history_stream").select(*HISTORY_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return store.read("award_history_stream").select(*HISTORY_COLUMNS)
 
 
 class PanelMaintainer:
@@ -115,11 +115,17 @@ class PanelMaintainer:
         return Sources(frames["batting"], frames["advanced"], frames["pay"], self.floor_frame)
 
     def _refresh(self, seasons: list[int]) -> None:
-        sources = self.sources()
-        if sources is None or not seasons:
-            return
-        panel = temporal_panel(matched_seasons(sources), self.floors).where(F.col("year").isin(seasons))
-        self.store.replace_partitions(panel, "panel_stream", ["year"])
+        """Recompute `seasons`, and once more if another stream stored lines meanwhile:
+        the panel then written last always knows all lines."""
+        while seasons:
+            before = [self.store.version(name) for name in self.TABLES.values()]
+            sources = self.sources()
+            if sources is None:
+                return
+            panel = temporal_panel(matched_seasons(sources), self.floors).where(F.col("year").isin(seasons))
+            self.store.replace_partitions(panel, "panel_stream", ["year"], seasons)
+            if before == [self.store.version(name) for name in self.TABLES.values()]:
+                return
 
     def _seasons_after(self, lines: DataFrame) -> list[int]:
         direct = lines.select("year")
@@ -153,4 +159,4 @@ class PanelMaintainer:
         )
 
     def panel(self) -> DataFrame:
-        return self.store.read("panel_stream").withColumn("year", F.col("year").cast("int"))
+        return self.store.read("panel_stream")

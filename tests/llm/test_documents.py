@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from panelforge.llm import fair_mix, ngram_join, prefix_bpe, range_coder, repeated_lines, token_store, winnowing, zstd_language
 from panelforge.llm.html_blocks import example_page, text_blocks
 from panelforge.llm.main_text import BlockLabeller
+from panelforge.llm import toxicity
 from panelforge.llm.toxicity import THRESHOLD, ToxicityModel
 
 SCHEMA = "doc_id long, text string, source string, extra string"
@@ -202,3 +203,15 @@ def test_empty_tables(none):
     assert prefix_bpe.encode_documents(none, definition).count() == 0
     assert token_store.read_records(token_store.token_records(none, prefix_bpe.tokenizer_definition("byte_bpe_50k.json"))).count() == 0
     assert zstd_language.learn_dictionaries(none.withColumnRenamed("extra", "lang")) == {}
+
+
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    # Made-up texts; one of them has 300 copies.
+    learned = []
+    monkeypatch.setattr(toxicity, "ToxicityModel", lambda texts, labels, langs: learned.extend(zip(texts, labels)))
+    rows = [(i, "same", "en") for i in range(300)] + [(300 + i, f"text {i}", None) for i in range(40)]
+    rows += [(None, "no id", "en"), (900, None, "en"), (901, "no label", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300, 341)] + [(7, 1), (8, 1), (901, None)], "doc_id long, toxic int")
+    toxicity.learn_toxicity(docs, labels, sample_texts=41)
+    assert sorted(learned) == sorted([("same", 1)] + [(f"text {i}", i % 2) for i in range(40)])

@@ -4,12 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 ROWS_AT_ONCE = 512
+BYTES_AT_ONCE = 1 << 22
+
+
+def text_parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts of a few hundred rows, fewer where texts are long."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
+    upto, at = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)), 0
+    while at < batch.num_rows:
+        before = int(upto[at - 1]) if at else 0
+        end = int(np.searchsorted(upto, before + BYTES_AT_ONCE, "right"))
+        end = min(max(end, at + 1), at + ROWS_AT_ONCE)
+        yield batch.slice(at, end - at)
+        at = end
 
 
 def with_text_columns(
@@ -22,7 +37,7 @@ def with_text_columns(
 
     `start` runs once per task, where it can load a model, and returns a function
     from a list of texts to one list of values per field. Texts are handed over a
-    few hundred at a time, whatever the size of the batch. Columns of `docs` that
+    few hundred or a few million bytes at a time, whatever the size of the batch. Columns of `docs` that
     carry the name of a new one are replaced.
     """
     names = {f.name.lower() for f in fields}
@@ -33,8 +48,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for part in text_parts(batch, text):
                 values = convert(part.column(part.schema.get_field_index(text)).to_pylist())
                 added = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, *new])

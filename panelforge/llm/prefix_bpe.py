@@ -17,6 +17,7 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -26,6 +27,7 @@ from panelforge.llm.staging import read_table
 
 _END = "\n"  # stands for the end of a piece; the byte alphabet has no line feed
 _CACHED_CHUNKS = 400_000
+_CACHED_IDS = 200_000
 
 
 class PrefixBpe:
@@ -71,6 +73,7 @@ class PrefixBpe:
         self._matches.make_automaton()
         self._pieces: dict[str, tuple[str, str]] = {}
         self._chunks: dict[str, tuple[str, str]] = {"": ("", "")}
+        self._packed: dict[str, bytes] = {"": b""}
 
     def __reduce__(self):
         # Sent as its definition: a worker builds it once and keeps what it caches.
@@ -201,6 +204,21 @@ class PrefixBpe:
         return " ".join([self._names[i] for i in ids])
 
 
+    def packed(self, text: str | None) -> bytes:
+        """The ids of a whole text as little-endian 32-bit numbers. Keeps less per word
+        than `written`, for texts that are not decoded."""
+        chunks = (text or "").replace("\n", " ").split(" ")
+        known = self._packed
+        if len(known) > _CACHED_IDS:
+            known.clear()
+            known[""] = b""
+            self._pieces.clear()
+            self._compatible.clear()
+        for chunk in set(chunks).difference(known):
+            known[chunk] = np.array(self._write_chunk(chunk)[0].split(), "<i4").tobytes()
+        return b"".join([known[c] for c in chunks])
+
+
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer file in `folder`, by default that of TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -213,7 +231,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
     def start():
         codec = shared.value
-        return lambda texts: [[codec.encode(t) for t in texts]]
+        return lambda texts: [[np.frombuffer(codec.packed(t), "<i4") for t in texts]]
 
     return with_text_columns(docs, [T.StructField("ids", T.ArrayType(T.IntegerType()))], start)
 

@@ -317,20 +317,27 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     of A-Z is ignored. NULL and blank texts have no shingles and are linked with
     nothing. Rows with the same id count as one node. A NULL id stays NULL.
     """
-    prefixes = staged(shingle_prefixes(docs, frequency_classes(docs, words), words, percent))
-    named = prefixes.select("doc_id", "n_shingles", "content")
+    whole = StagedTable(shingle_prefixes(docs, frequency_classes(docs, words), words, percent))
+    named = staged(whole.rows.select("doc_id", "n_shingles", "content"))
     first = staged(named.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id")))
-    distinct = prefixes.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    distinct = whole.rows.where("n_shingles > 0").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
     shared = StagedTable(_listed(distinct))
-    listed = staged(_with_centrality(shared.rows))
+    listed = StagedTable(_with_centrality(shared.rows))
     shared.drop()
-    # Most texts share no shingle of their prefix; only the others' whole sets are kept.
-    sets = staged(shingle_sets(docs, listed.select("id"), words))
-
-    to_hubs = staged(_linked(_possible(_hub_pairs(listed, percent).distinct(), prefixes, percent), sets, percent))
-    rows = staged(_open(listed, connected_components(to_hubs)))
-    others = _linked(_possible(_remaining_pairs(rows, percent).distinct(), prefixes, percent), sets, percent)
-    found = to_hubs.union(others).union(_linked_in_blocks(rows, sets, percent))
+    # Most texts share no shingle of their prefix; only what the others hold is kept.
+    members = listed.rows.select("id").distinct()
+    spreads = StagedTable(whole.rows.select("doc_id", "spread").join(members, F.col("doc_id") == F.col("id"), "left_semi"))
+    whole.drop()
+    sets = StagedTable(shingle_sets(docs, members, words))
+
+    hubs = _possible(_hub_pairs(listed.rows, percent).distinct(), spreads.rows, percent)
+    to_hubs = staged(_linked(hubs, sets.rows, percent))
+    rows = StagedTable(_open(listed.rows, connected_components(to_hubs)))
+    listed.drop()
+    pairs = _possible(_remaining_pairs(rows.rows, percent).distinct(), spreads.rows, percent)
+    found = staged(to_hubs.union(_linked(pairs, sets.rows, percent)).union(_linked_in_blocks(rows.rows, sets.rows, percent)))
+    for table in (rows, spreads, sets):
+        table.drop()
     same = named.join(first, "content").where("doc_id != first_id")
     groups = connected_components(found.union(same.select("doc_id", "first_id")))
     return named.join(groups, F.col("doc_id") == F.col("node"), "left").select(

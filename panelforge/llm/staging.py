@@ -24,11 +24,15 @@ class StagedTable:
         self.rows = spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
-        """Delete the files this object wrote, once nothing reads them any more."""
+        """Delete the files this object wrote, once nothing reads them any more.
+
+        Spark deletes the shuffle files of finished steps when the JVM next collects its
+        garbage, which a large heap puts off for long; so ask for it here."""
         jvm = self._spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._path)
         conf = self._spark.sparkContext._jsc.hadoopConfiguration()
         path.getFileSystem(conf).delete(path, True)
+        jvm.System.gc()
 
 
 def staged(df: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.session import ensure_checkpoint_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class StagedTable:
     """A DataFrame written once under the checkpoint folder and read back."""
@@ -19,20 +21,22 @@ class StagedTable:
     def __init__(self, df: DataFrame):
         spark = df.sparkSession
         self._path = f"{ensure_checkpoint_dir(spark)}/staged-{uuid4().hex}"
-        df.write.parquet(self._path)
+        # What was shuffled for a table is of no use once the table is written.
+        before = spark.conf.get(_DROP_SHUFFLES)
+        spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(self._path)
+        finally:
+            spark.conf.set(_DROP_SHUFFLES, before)
         self._spark = spark
         self.rows = spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
-        """Delete the files this object wrote, once nothing reads them any more.
-
-        Spark deletes the shuffle files of finished steps when the JVM next collects its
-        garbage, which a large heap puts off for long; so ask for it here."""
+        """Delete the files this object wrote, once nothing reads them any more."""
         jvm = self._spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._path)
         conf = self._spark.sparkContext._jsc.hadoopConfiguration()
         path.getFileSystem(conf).delete(path, True)
-        jvm.System.gc()
 
 
 def staged(df: DataFrame) -> DataFrame:

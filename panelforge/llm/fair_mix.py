@@ -7,6 +7,11 @@ than it has goes round again, so a document can be taken several times. All
 sources progress at the same virtual speed, so sorting by finish time and
 stopping at the budget gives every source its share, at any prefix of the mix.
 
+The targets add up to the budget, or to all that may be taken. Either way the budget
+is spent at virtual time 1. A document that this time falls into is taken if at least
+half of its words come before it, which leaves every source as near to its target as
+whole documents in this order allow.
+
 Running totals never gather a source in one task: the shuffle order is cut into
 slices of a few thousand documents, and only one row per slice is summed in
 sequence.
@@ -83,7 +88,8 @@ class FairMix:
 
     `sizes` has `doc_id`, `source` and `size` (words); it is read several times,
     so pass a stored table. Rows without an id or source and repeated rows are
-    ordinary documents; a document without words is never taken.
+    ordinary documents; a document without words is never taken, so a source without
+    words has target 0 and no finish times.
     """
 
     def __init__(
@@ -107,12 +113,11 @@ class FairMix:
                 "source_rank", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
             )
         )
-        self._cut = self._last_finish(sizes, budget_share)
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         """Rows with their source's target and a slice of the shuffled order."""
         targets = self.targets.withColumnRenamed("source", "_source")
-        order = F.xxhash64(F.col("doc_id"), F.lit(self._seed))
+        order = F.xxhash64(F.col("doc_id"), F.col("size"), F.lit(self._seed))
         return (
             rows.join(targets, F.col("source").eqNullSafe(F.col("_source")))
             .drop("_source")
@@ -137,51 +142,20 @@ class FairMix:
             .withColumn("_reached", F.col("_reached") + F.col("_start"))
         )
 
-    def _finish(self, turn: Column | int) -> Column:
-        turn = F.lit(turn) if isinstance(turn, int) else turn
-        return (F.col("_reached") + turn * F.col("source_size")) / F.col("target")
-
-    def _last_finish(self, sizes: DataFrame, budget_share: float) -> float:
-        """The latest finish time at which the mix still fits the word budget."""
-        turns = F.explode(F.sequence(F.lit(0), F.lit(self.max_passes - 1)))
-        copies = (
-            self._finish_times(sizes.where("size > 0"))
-            .withColumn("_turn", turns)
-            .select(self._finish(F.col("_turn")).alias("finish"), "size")
-            .withColumn("_step", F.floor(F.col("finish") * self._slices))
-        )
-        budget = self.targets.agg(F.sum("source_size")).first()[0]
-        if not budget:
-            return 0.0
-        budget *= budget_share
-        copies = staged(copies)
-        steps = copies.groupBy("_step").agg(F.sum("size").alias("_n"), F.max("finish").alias("_last"))
-        steps = steps.withColumn("_sum", F.sum("_n").over(Window.orderBy("_step")))
-        full = steps.where(F.col("_sum") <= budget).agg(F.max("_step"), F.max("_sum"), F.max("_last"))
-        last_step, taken, last_finish = full.first()
-        if last_step is None:
-            last_step, taken, last_finish = -1, 0, 0.0
-        open_step = steps.where(F.col("_step") > last_step).agg(F.min("_step")).first()[0]
-        same_finish = Window.partitionBy("_step").orderBy("finish")  # equal times count together
-        fitting = (
-            copies.where(F.col("_step") == F.lit(open_step))
-            .withColumn("_sum", F.sum("size").over(same_finish))
-            .where(F.col("_sum") + taken <= budget)
-            .agg(F.max("finish"))
-            .first()[0]
-        )
-        return last_finish if fitting is None else fitting
+    def _time(self, words: Column, turn: int) -> Column:
+        """The virtual time at which a source has given so many words in this turn."""
+        return F.try_divide(words + F.lit(turn) * F.col("source_size"), F.col("target"))
 
     def schedule(self, rows: DataFrame) -> DataFrame:
         """`rows` (with `doc_id`, `source`, `size`) plus `source_size`, `target`,
         `finish` (first virtual finish time) and `copies` (times taken)."""
+        middle = F.col("_reached") - F.col("size") / 2
         copies = sum(
-            (F.when(self._finish(turn) <= F.lit(self._cut), 1).otherwise(0) for turn in range(self.max_passes)),
-            F.lit(0),
+            (F.when(self._time(middle, turn) <= 1, 1).otherwise(0) for turn in range(self.max_passes)), F.lit(0)
         )
         return (
             self._finish_times(rows)
-            .withColumn("finish", self._finish(0))
+            .withColumn("finish", self._time(F.col("_reached"), 0))
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .drop("_order", "_slice", "_reached", "_start", "source_rank")
         )

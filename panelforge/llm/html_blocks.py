@@ -8,10 +8,16 @@ from html.parser import HTMLParser
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr br img".split()
+    "strong sub sup time tt u var wbr br img "
+    # Formulas and drawings stand inside a line of text.
+    "object svg g text tspan math mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom msub "
+    "msup msubsup munder mover munderover mmultiscripts mtable mtr mtd semantics".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT = frozenset("head script style noscript template svg math iframe object select option textarea button".split())
+_SILENT = frozenset("head title script style noscript template iframe annotation select option textarea button".split())
+_IN_HEAD = frozenset("head title base link meta script style noscript template".split())  # others end an open head
+_SPACED = frozenset(["br", "text", "mtd"])
+_PATH = 64  # a block is described by so many of the elements around it
 _ONE_LINE = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())  # closed by the next of their kind
 
 
@@ -27,14 +33,21 @@ class _Splitter(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.blocks.append((tuple(name for tag, name in self._open if tag not in _INLINE), text))
+            self.blocks.append((tuple(name for tag, name in self._open[-_PATH:] if tag not in _INLINE), text))
 
     def _pop_to(self, at: int) -> None:
         self._silent -= sum(tag in _SILENT for tag, _ in self._open[at:])
         del self._open[at:]
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out, as anything else than its parts does."""
+        if self._open and self._open[-1][0] == "head":
+            self._pop_to(len(self._open) - 1)
+
     def handle_starttag(self, tag, attrs):
-        if tag == "br":
+        if tag not in _IN_HEAD:
+            self._end_head()
+        if tag in _SPACED:
             self._text.append(" ")
         if tag not in _INLINE:
             self.finish_block()
@@ -61,6 +74,8 @@ class _Splitter(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if not data.isspace():
+            self._end_head()
         if not self._silent:
             self._text.append(data)
 
@@ -69,7 +84,8 @@ def text_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     """The visible text blocks of a page in order, each with the elements around it.
 
     Inline elements do not divide a block. References are decoded, and white space
-    becomes single spaces. Scripts, styles and form fields have no text.
+    becomes single spaces. Scripts, styles and form fields have no text. Tags that HTML
+    lets authors leave out, such as the end of the head, may be missing.
     """
     splitter = _Splitter()
     splitter.feed(html or "")

@@ -28,6 +28,7 @@ _ROWS = 1 << 13
 _SIZE = 16
 _HIDDEN = 16
 _PAGES_AT_ONCE = 64
+_STEPS_AT_ONCE = 1 << 14  # padded blocks of several pages
 
 
 @lru_cache(maxsize=50_000)
@@ -93,8 +94,9 @@ class BlockLabeller:
         vectors[:, 2 * _SIZE :] = pages.shape
         return vectors
 
-    def _run(self, name: str, inputs: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after every step for inputs of shape (pages, steps, numbers)."""
+    def _run(self, name: str, inputs: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """States after every step for inputs of shape (pages, steps, numbers), and what
+        learning needs of every step."""
         weights = self._values[name]
         state = memory = np.zeros((len(inputs), _HIDDEN))
         states, steps = np.zeros((*inputs.shape[:2], _HIDDEN)), []
@@ -105,7 +107,8 @@ class BlockLabeller:
             before, memory = memory, f * memory + i * g
             state = o * np.tanh(memory)
             states[:, t] = state
-            steps.append((seen, i, f, o, g, before, memory))
+            if learning:
+                steps.append((seen, i, f, o, g, before, memory))
         return states, steps
 
     def _run_back(self, name: str, steps: list, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,12 +129,12 @@ class BlockLabeller:
             to_state, to_memory = to_seen[:, -_HIDDEN - 1 : -1], to_memory * f
         return to_weights, np.stack(to_inputs[::-1], axis=1)
 
-    def _read(self, pages: _Sequences) -> tuple[np.ndarray, dict]:
+    def _read(self, pages: _Sequences, learning: bool = False) -> tuple[np.ndarray, dict]:
         vectors, both, steps = self._inputs(pages), [], {}
         for name, column in (("forwards", pages.column), ("backwards", pages.backwards)):
             inputs = np.zeros((*pages.size, vectors.shape[1]))
             inputs[pages.row, column] = vectors
-            states, steps[name] = self._run(name, inputs)
+            states, steps[name] = self._run(name, inputs, learning)
             both.append(states[pages.row, column])
         states = np.concatenate([*both, np.ones((len(vectors), 1))], axis=1)
         return states, steps
@@ -159,7 +162,7 @@ class BlockLabeller:
                     self._values[name] -= pace * mean / (1 - 0.9**turn) / scale
 
     def _gradients(self, pages: _Sequences, labels: np.ndarray) -> dict[str, np.ndarray]:
-        states, steps = self._read(pages)
+        states, steps = self._read(pages, learning=True)
         error = (_sigmoid(states @ self._values["out"]) - labels) / len(labels)
         found = {"out": states.T @ error}
         to_vectors = np.zeros((len(labels), 2 * _SIZE + 2))
@@ -179,8 +182,9 @@ class BlockLabeller:
         pages = [text_blocks(html) for html in htmls]
         texts = [""] * len(pages)
         order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), _PAGES_AT_ONCE):
-            own = order[at : at + _PAGES_AT_ONCE]
+        while order:  # longest pages first; few of them at once
+            count = min(_PAGES_AT_ONCE, max(1, _STEPS_AT_ONCE // len(pages[order[-1]])))
+            own, order = order[-count:], order[:-count]
             states, _ = self._read(_Sequences([pages[i] for i in own]))
             is_main = iter((states @ self._values["out"] > 0).tolist())
             for i in own:

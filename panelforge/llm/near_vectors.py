@@ -37,15 +37,20 @@ _SHARES = 16
 _ROUNDING = 0.01  # the lists hold cosines of half-precision vectors
 
 
+def _content() -> Column:
+    return F.xxhash64("embedding", "label")
+
+
 def unit_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id`, `space` (label and length) and `unit`, the vector scaled to length 1 as
-    double bytes, for the rows that can be linked."""
+    """`vec_id`, `content` (a hash of the row's vector and label), `space` (label and
+    length) and `unit`, the vector scaled to length 1 as double bytes, for the rows that
+    can be linked."""
 
     def convert(batches):
         for batch in batches:
-            ids, vectors, labels = (batch.column(i).to_pylist() for i in range(3))
+            ids, contents, vectors, labels = (column.to_pylist() for column in batch.columns)
             found = []
-            for vec_id, vector, label in zip(ids, vectors, labels):
+            for vec_id, content, vector, label in zip(ids, contents, vectors, labels):
                 if not vector or label is None or None in vector:
                     continue
                 values = np.array(vector, np.float64)
@@ -53,13 +58,14 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
                 if np.isfinite(largest) and largest > 0:
                     values /= largest
                     unit = values / np.sqrt(values @ values)
-                    found.append((vec_id, f"{label}/{len(vector)}", unit.tobytes()))
-            columns = list(zip(*found)) or [[], [], []]
-            types = (pa.int64(), pa.string(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["vec_id", "space", "unit"])
+                    found.append((vec_id, content, f"{label}/{len(vector)}", unit.tobytes()))
+            columns = list(zip(*found)) or [[], [], [], []]
+            types = (pa.int64(), pa.int64(), pa.string(), pa.binary())
+            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays(arrays, ["vec_id", "content", "space", "unit"])
 
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("string"))
-    return rows.mapInArrow(convert, "vec_id long, space string, unit binary")
+    rows = rows.select(F.col("vec_id").cast("long"), _content().alias("content"), "embedding", F.col("label").cast("string"))
+    return rows.mapInArrow(convert, "vec_id long, content long, space string, unit binary")
 
 
 def _matrix(units, dtype=np.float64) -> np.ndarray:
@@ -299,8 +305,8 @@ def near_duplicate_vectors(
 
     `n_links` counts the other vectors at `min_cosine` or above, `component_id` is the
     smallest id reachable by links, and `kept` marks the row with that id. Equal vectors
-    are handled as one and counted as many. Rows with the same id count as several
-    vectors. Labels with more than `whole` different vectors are searched by lists. Where
+    are handled as one and counted as many. Every row is returned once; where an
+    id repeats, different vectors under it share their links. Labels with more than `whole` different vectors are searched by lists. Where
     the audit finds less than `min_recall`, the lists and the groups they start from are
     doubled, up to 16 times; what is still below it then is compared in full.
     """
@@ -324,9 +330,12 @@ def near_duplicate_vectors(
         "space", "unit", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
-    found = units.join(nodes, ["space", "unit"]).select(F.col("vec_id").alias("_id"), "n_links", "component_id").distinct()
+    found = units.join(nodes, ["space", "unit"]).select(
+        F.col("vec_id").alias("_id"), F.col("content").alias("_content"), "n_links", "component_id"
+    )
+    same = F.col("vec_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
     component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id").join(found, F.col("vec_id") == F.col("_id"), "left").select(
+    return rows.select("vec_id", _content().alias("content")).join(found.distinct(), same, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

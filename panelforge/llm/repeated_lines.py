@@ -97,22 +97,22 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     All rows stay; a text that only repeats earlier ones becomes empty.
     """
-    found = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "repeated"
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    lines = F.split("text", "\n")
+    found = repeated_lines(docs, min_words).select(F.struct("*").alias("found"))
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"]
+    rows = docs.select(F.struct(*own).alias("row"))  # so that no column can clash
+    text, repeated = F.col("row.text"), F.col("found.repeated")
+    same = F.col("row.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(text) == F.col("found.text_hash"))
     kept = let(
-        lines,
-        lambda all_lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("repeated")),
-            lambda at: F.get(all_lines, at),
+        F.split(text, "\n"),
+        lambda lines: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated), lambda at: F.get(lines, at)
         ),
     )
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "removed_lines")]
-    rows = docs.drop("removed_lines").join(found, same, "left")
-    return rows.select(*own, text.alias("text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_lines"))
+    cut = F.when(repeated.isNull(), text).otherwise(F.array_join(kept, "\n"))
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("text", "removed_lines")]
+    removed = F.coalesce(F.size(repeated), F.lit(0))
+    cut_rows = rows.join(found, same, "left").select("row", cut.alias("text"), removed.alias("removed_lines"))
+    return cut_rows.select(*others, "text", "removed_lines")
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_repeated_runs_are_cut_to_their_last_line(spark):
         assert found[2 * len(runs) + i] == "\n".join(around[i][:: len(run) + 1] if long else around[i])
 
 
+def test_columns_may_have_any_name_when_passages_are_cut(spark):
+    passage = _words(random.Random(9), 60)
+    rows = [(i, passage, 7, 8, 9) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeated int, found int, `a.b` int")
+    found = sorted(repeated_lines.without_repeated_lines(docs).collect())
+    assert [tuple(r) for r in found] == [(0, 7, 8, 9, passage, 0), (1, 7, 8, 9, "", 1)]
+
+
 def test_fingerprints_see_shared_passages(spark, texts):
     passage = _words(random.Random(5), winnowing.GRAM_WORDS + winnowing.WINDOW - 1)
     rows = [(k, f"{_words(random.Random(k), 40 * k)} {passage} {_words(random.Random(-k), 30)}") for k in range(1, 4)]
@@ -114,6 +122,30 @@ def test_mix_reaches_its_targets(spark):
     assert plan["copies"].max() <= 2
 
 
+def _nearest_in_turns(sizes, order, target):
+    """The words taken if whole texts in this order, round after round, come nearest to the target."""
+    totals = list(itertools.accumulate(sizes[i] for i in [*order, *order] if sizes[i]))
+    return min([0, *totals], key=lambda total: abs(total - target))
+
+
+def test_every_source_ends_at_the_text_nearest_to_its_target(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice("abc"), rng.choice([0, 3, 40, 900])) for i in range(60)] + [(None, "d", 0), (90, "d", 0), (91, None, 7)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = fair_mix.FairMix(sizes).schedule(sizes).toPandas()
+    assert len(plan) == len(rows) and (plan[plan["source"] == "d"]["copies"] == 0).all()
+    for _, own in plan[plan["size"] > 0].groupby("source", dropna=False):
+        own = own.sort_values("finish").reset_index()
+        wanted = _nearest_in_turns(own["size"], range(len(own)), own["target"][0])
+        assert abs((own["copies"] * own["size"]).sum() - own["target"][0]) == pytest.approx(abs(wanted - own["target"][0]))
+
+
+def test_a_source_without_words_is_left_out_of_the_mix(spark):
+    rows = [(1, "one two", "a", "x"), (2, "", "b", "x"), (3, None, "b", "x"), (None, " ", None, "x")]
+    assert {r.doc_id for r in fair_mix.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()} == {1}
+    assert fair_mix.mixed_documents(spark.createDataFrame(rows[1:], SCHEMA)).count() == 0
+
+
 def test_prefix_encoding_equals_the_library(texts):
     definition = prefix_bpe.tokenizer_definition("word_bpe_49k.json")
     library, own = Tokenizer.from_str(definition), prefix_bpe.PrefixBpe(definition)
@@ -155,6 +187,23 @@ def test_main_text_of_unseen_pages():
     assert labeller.main_texts([page]) == ["A & B\n\nOne two three"]
 
 
+def test_blocks_of_pages_without_optional_tags():
+    texts = lambda html: [text for _, text in text_blocks(html)]
+    assert texts("<html><head><title>T</title><meta charset=x><p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><style>s</style>Plain<article>Two</article>") == ["Plain", "Two"]
+    assert texts("<title>T</title><body><p>One</body>") == ["One"]
+    formula = "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p><svg><text>A</text><text>B</text></svg>"
+    assert texts(f"<article>{formula}<object>Other</object></article>") == ["If x=2 holds", "A BOther"]
+
+
+def test_long_and_deep_pages_are_read_whole():
+    labeller = BlockLabeller(examples=50)
+    page = "".join(f"<p>Paragraph {i}.</p>" for i in range(20000))
+    labeller._values["out"][:] = [0.0] * (len(labeller._values["out"]) - 1) + [1.0]  # everything is main text
+    assert labeller.main_texts([page, "<p>Short"]) == ["\n\n".join(f"Paragraph {i}." for i in range(20000)), "Short"]
+    assert len(text_blocks("<div>x" * 20000)) == 20000
+
+
 def test_toxicity_on_unseen_texts():
     rng = random.Random(4)
     labels = np.array([i % 5 == 0 for i in range(900)], int)

@@ -63,3 +63,9 @@ def test_small_labels_keep_their_links_beside_a_large_one(spark):
     frame = pd.DataFrame({"vec_id": range(22000), "embedding": list(vectors), "label": np.repeat([0, 1], [2000, 20000])})
     found = near_duplicate_vectors(spark.createDataFrame(frame, SCHEMA)).where("vec_id < 2000")
     assert found.where("n_links = 1 and component_id = vec_id - vec_id % 2").count() == 2000
+
+
+def test_every_row_is_returned_once_if_ids_repeat(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [0.01, 1.0], 1), (2, [0.0, 1.0], None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 0, 2), (2, 1, 1)]

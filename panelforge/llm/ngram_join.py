@@ -134,6 +134,10 @@ def _named_in(ids: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
+def _named(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
 def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFrame:
     """`doc_id` and the sorted set `shingles` of the texts named in `ids`, and a few more."""
     shared = docs.sparkSession.sparkContext.broadcast(_named_in(ids))
@@ -276,8 +280,7 @@ def _linked_in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataF
     """
     parts = F.ceil(F.greatest(F.col("shingles_listed") / _BLOCK_SHINGLES, F.col("texts") / _BLOCK_TEXTS))
     blocks = (
-        listed.where(F.col("texts") > FEW_TEXTS)
-        .withColumn("_own", F.pmod(F.xxhash64("id"), parts))
+        listed.withColumn("_own", F.pmod(F.xxhash64("id"), parts))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("token", "id", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"))
         .join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
@@ -328,16 +331,21 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     members = listed.rows.select("id").distinct()
     spreads = StagedTable(whole.rows.select("doc_id", "spread").join(members, F.col("doc_id") == F.col("id"), "left_semi"))
     whole.drop()
-    sets = StagedTable(shingle_sets(docs, members, words))
 
-    hubs = _possible(_hub_pairs(listed.rows, percent).distinct(), spreads.rows, percent)
+    # Whole sets are kept only for the texts of pairs that may still be similar.
+    hubs = staged(_possible(_hub_pairs(listed.rows, percent).distinct(), spreads.rows, percent))
+    sets = StagedTable(shingle_sets(docs, _named(hubs), words))
     to_hubs = staged(_linked(hubs, sets.rows, percent))
+    sets.drop()
     rows = StagedTable(_open(listed.rows, connected_components(to_hubs)))
     listed.drop()
-    pairs = _possible(_remaining_pairs(rows.rows, percent).distinct(), spreads.rows, percent)
-    found = staged(to_hubs.union(_linked(pairs, sets.rows, percent)).union(_linked_in_blocks(rows.rows, sets.rows, percent)))
-    for table in (rows, spreads, sets):
-        table.drop()
+    pairs = staged(_possible(_remaining_pairs(rows.rows, percent).distinct(), spreads.rows, percent))
+    spreads.drop()
+    crowded = rows.rows.where(F.col("texts") > FEW_TEXTS)
+    sets = StagedTable(shingle_sets(docs, _named(pairs).union(crowded.select("id")), words))
+    found = staged(to_hubs.union(_linked(pairs, sets.rows, percent)).union(_linked_in_blocks(crowded, sets.rows, percent)))
+    rows.drop()
+    sets.drop()
     same = named.join(first, "content").where("doc_id != first_id")
     groups = connected_components(found.union(same.select("doc_id", "first_id")))
     return named.join(groups, F.col("doc_id") == F.col("node"), "left").select(

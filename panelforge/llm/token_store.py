@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelforge.llm.batches import text_parts
 from panelforge.llm.prefix_bpe import tokenizer_definition
 from panelforge.llm.range_coder import BLOCK_IDS, decode_ids, encode_ids
 from panelforge.llm.staging import StagedTable, read_table
@@ -24,6 +26,7 @@ from panelforge.session import default_partitions
 END_ID = 0
 _TEXTS_AT_ONCE = 256
 _CACHED_CHUNKS = 1_000_000
+_LEARNED_AT_ONCE = 512
 _RECORD = "part int, offset long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
@@ -48,38 +51,54 @@ class ByteBpeEncoder:
     def __reduce__(self):
         return ByteBpeEncoder, (self._definition,)
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        # The fast call leaves out where each token stands in the text.
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4") for one in found]
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new words together; each starts with the only id that has a space."""
-        for chunk in chunks:
-            self._known[chunk] = None
+        self._known.update(dict.fromkeys(chunks))
         chunks = [c for c in chunks if c and not c[0].isspace() and not c[-1].isspace()]
-        ids = np.frombuffer(self._whole("".join([" " + c for c in chunks])), "<u4")
-        starts = np.flatnonzero(self._begins[ids])
-        if len(starts) == len(chunks):
-            cuts = [*(4 * starts).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self._known.update({c: data[a:b] for c, a, b in zip(chunks, cuts, cuts[1:])})
-        else:
-            self._known.update({c: self._whole(" " + c) for c in chunks})
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").split(" ") for text in texts]
+        groups = [chunks[at : at + _LEARNED_AT_ONCE] for at in range(0, len(chunks), _LEARNED_AT_ONCE)]
+        for group, ids in zip(groups, self._encoded([" " + " ".join(group) for group in groups])):
+            starts = np.flatnonzero(self._begins[ids])
+            if len(starts) == len(group):
+                cuts, data = [*(4 * starts).tolist(), 4 * len(ids)], ids.tobytes()
+                self._known.update({c: data[a:b] for c, a, b in zip(group, cuts, cuts[1:])})
+            else:
+                single = self._encoded([" " + c for c in group])
+                self._known.update({c: ids.tobytes() for c, ids in zip(group, single)})
+
+    def _words(self, words: list[str]) -> pa.Array:
+        """The ids of each word with a space before it; NULL where it has white space at an end."""
         if len(self._known) > _CACHED_CHUNKS:
             self._known.clear()
-        new = set().union(*[chunks[1:] for chunks in split]).difference(self._known)
+        new = [word for word in words if word not in self._known]
         if new:
-            self._learn(sorted(new))
-        found = []
-        for text, chunks in zip(texts, split):
-            rest = [self._known[c] for c in chunks[1:]]
-            if None in rest or chunks[0][-1:].isspace() or not chunks[0]:
-                found.append(self._whole(text or ""))
-            else:
-                found.append(self._whole(chunks[0]) + b"".join(rest))
-        return found
+            self._learn(new)
+        return pa.array(map(self._known.__getitem__, words), pa.large_binary(), size=len(words))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text of a string array; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        words = split.flatten().dictionary_encode()
+        ids = self._words(words.dictionary.to_pylist()).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset :]
+        data = ids.buffers()[2] or pa.py_buffer(b"")
+        odd = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        # The first word has no space before it, so it is encoded anew.
+        firsts = words.dictionary.take(words.indices.take(pa.array(starts))).to_pylist()
+        joined = (odd[ends] == odd[starts + 1]) & np.array([first != "" and not first[-1].isspace() for first in firsts], bool)
+        beginnings = iter(self._encoded([first for first, join in zip(firsts, joined) if join]))
+        whole = iter(self._encoded(texts.filter(pa.array(~joined)).to_pylist()))
+        return [
+            next(beginnings).tobytes() + data[places[start + 1] : places[end]].to_pybytes() if join else next(whole).tobytes()
+            for start, end, join in zip(starts.tolist(), ends.tolist(), joined.tolist())
+        ]
 
 
 def token_records(docs: DataFrame, definition: str, record_ids: int = BLOCK_IDS) -> DataFrame:
@@ -104,9 +123,9 @@ def token_records(docs: DataFrame, definition: str, record_ids: int = BLOCK_IDS)
             return pa.RecordBatch.from_arrays(columns, ["part", "offset", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
-                for doc_id, data in zip(ids, shared.value.encode(texts)):
+            for texts_part in text_parts(batch, "text"):
+                ids, texts = texts_part.columns
+                for doc_id, data in zip(ids.to_pylist(), shared.value.encode(texts)):
                     doc_ids.append(doc_id)
                     encoded.append(data + end)
                     held += len(encoded[-1]) // 4

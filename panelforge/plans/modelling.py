@@ -25,7 +25,7 @@ import hashlib
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -329,8 +329,10 @@ def cv_summary_report_job(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def award_score_effect_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    with_score = cross_validate(temporal_setup(spark, source_folder))[0]
-    without = cross_validate(temporal_setup(spark, source_folder, TEMPORAL_FEATURES.without("career_award_score")))[0]
+    setup = temporal_setup(spark, source_folder)
+    fewer = replace(setup.design, spec=TEMPORAL_FEATURES.without("career_award_score"))
+    with ThreadPoolExecutor(max_workers=2) as pool:  # so that the last fits of one run don't leave the cluster idle
+        with_score, without = (found for found, _ in pool.map(cross_validate, [setup, replace(setup, design=fewer)]))
     a = with_score.groupBy("model").agg(F.avg("r2").alias("r2_with"), F.avg("mae").alias("mae_with"))
     b = without.groupBy("model").agg(F.avg("r2").alias("r2_without"), F.avg("mae").alias("mae_without"))
     return a.join(b, "model").select(

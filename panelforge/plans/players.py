@@ -11,15 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions import clean_name, match_key, repair_decoding
+from panelforge.functions import clean_name, fold_accents, match_key, repair_decoding
 from panelforge.operators.dedup import first_by_order
 from panelforge.plans.history import COUNT_COLUMNS
 from panelforge.plans.loading import batting_lines, pay_records
 from panelforge.plans.panel import Sources, matched_seasons, season_floor_map, season_lookup
+from panelforge.sources.store import TableStore
 from panelforge.sources.tables import (
+    ADVANCED,
     ADVANCED_PLAYERS,
     BATTING,
     BATTING_PLAYERS,
@@ -31,6 +33,8 @@ from panelforge.sources.tables import (
 )
 
 BASE_SEASON = 2024
+SEVERAL_TEAMS = ("2TM", "3TM")  # team codes of lines that add up a traded player's season
+COMPLETED_LINKS = "completed_player_links"
 
 
 def with_player(lines: DataFrame, links: DataFrame, line_id: str = "line_id", player: str = "player_id") -> DataFrame:
@@ -137,9 +141,78 @@ def repaired_names(pay: DataFrame, batting: DataFrame) -> DataFrame:
     )
 
 
+def team_payroll(batting: DataFrame, pay: DataFrame, batting_players: DataFrame, pay_players: DataFrame) -> DataFrame:
+    """Players, payroll, WAR and pay per win of every team and season.
+
+    A player's highest salary of a season is divided over their teams in proportion to
+    plate appearances, or equally if there are none. Players without pay and lines that
+    add up several teams are left out.
+    """
+    order = [F.col("pa").isNull().cast("int"), -F.coalesce(F.col("pa"), F.lit(0)), F.col("line_id")]
+    known = with_player(batting, batting_players).where("player_id is not null and team is not null")
+    played = first_by_order(known.where(~F.col("team").isin(*SEVERAL_TEAMS)), ["player_id", "year", "team"], order, ["pa", "war"])
+    paid = with_player(pay, pay_players).where("player_id is not null and salary_numeric > 0")
+    salaries = paid.groupBy("player_id", "year").agg(F.max("salary_numeric").alias("salary"))
+    season = Window.partitionBy("player_id", "year")  # a player's few teams
+    share = F.greatest(F.coalesce("pa", F.lit(0)), F.lit(0))
+    return (
+        played.join(salaries, ["player_id", "year"])
+        .withColumn("share", F.coalesce(F.try_divide(share, F.sum(share).over(season)), 1 / F.count("*").over(season)))
+        .groupBy("year", "team")
+        .agg(
+            F.count("*").alias("players"),
+            F.sum(F.col("salary") * F.col("share")).alias("payroll"),
+            F.round(F.sum(F.coalesce(F.nanvl("war", F.lit(0.0)), F.lit(0.0))), 1).alias("war"),
+        )
+        .withColumn("pay_per_win", F.when(F.col("war") > 0, F.col("payroll") / F.col("war")))
+    )
+
+
+def completed_links(lines: DataFrame) -> DataFrame:
+    """The players that fit the lines without a known one, by name.
+
+    `lines` has `source_table`, `line_id`, `name` and `player_id`. Names are compared
+    without case, accents and markers, and garbled ones are restored first. `candidates`
+    counts the known players with that name in any table; `player_id` is set if there is
+    just one. Lines without a name have none.
+    """
+    name = clean_name(F.coalesce(repair_decoding("name"), F.col("name")))
+    keyed = lines.withColumn("key", F.nullif(fold_accents(F.lower(name)), F.lit("")))
+    known = keyed.where("player_id is not null and key is not null").select("key", "player_id").distinct()
+    fitting = known.groupBy("key").agg(F.count("*").alias("candidates"), F.min("player_id").alias("only"))
+    open_lines = keyed.where("player_id is null").select("source_table", "line_id", "key")
+    return open_lines.join(fitting, "key", "left").select(
+        "source_table",
+        "line_id",
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("only")).cast("bigint").alias("player_id"),
+    )
+
+
 # Jobs over a source folder -------------------------------------------------
 
 
+def allocate_team_payroll(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Every team's payroll per season and what it paid per win."""
+    batting, pay, *links = (read_line_table(spark, source_folder, name) for name in (BATTING, PAY, BATTING_PLAYERS, PAY_PLAYERS))
+    return team_payroll(batting_lines(batting), pay_records(pay), *links)
+
+
+def complete_player_links(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Players for lines that have none, stored for jobs that match by player."""
+    tables = [(BATTING, "player", BATTING_PLAYERS), (ADVANCED, "name", ADVANCED_PLAYERS), (PAY, "name", PAY_PLAYERS)]
+    lines = [
+        with_player(
+            read_line_table(spark, source_folder, table).select(F.lit(table).alias("source_table"), "line_id", F.col(name).alias("name")),
+            read_line_table(spark, source_folder, links),
+        )
+        for table, name, links in tables
+    ]
+    store = TableStore.for_sources(spark, source_folder)
+    store.replace(completed_links(reduce(DataFrame.unionByName, lines)), COMPLETED_LINKS)
+    return store.read(COMPLETED_LINKS)
+
+
 def build_player_careers(spark: SparkSession, source_folder: str) -> DataFrame:
     """One career record per player, over all panel seasons."""
     batting, pay, batting_players, pay_players, floors = (

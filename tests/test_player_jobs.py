@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, reference_frame
 CASES = [
     (players.build_player_careers, "player_careers", ["player_id"]),
     (players.audit_match_identity, "match_identity", ["year"]),
+    (players.allocate_team_payroll, "team_payroll", ["year", "team"]),
 ]
 
 
@@ -54,3 +55,16 @@ def test_only_garbled_names_are_restored(spark, small_folder):
     lines = read_line_table(spark, small_folder, "pay_records").select("line_id", "name").collect()
     repaired = {r.line_id for r in players.repair_misdecoded_names(spark, small_folder).collect()}
     assert repaired == {r.line_id for r in lines if _restored(r.name) is not None} and repaired
+
+
+def test_lines_get_the_only_player_whose_name_fits(spark, odd_folder):
+    rows = [
+        ("a", 1, "José Ruiz*", 7), ("b", 1, "JOSE RUIZ", None), ("b", 2, "JosÃ© Ruiz", None), ("a", 2, "Al Roe", 8),
+        ("b", 3, "al roe#", 9), ("a", 3, "Al Roe", None), ("a", 4, None, None), ("a", 5, " * ", None), ("b", 6, " ", 5), ("a", 6, "New", None),
+    ]
+    lines = spark.createDataFrame(rows, "source_table string, line_id long, name string, player_id long")
+    assert {tuple(r) for r in players.completed_links(lines).collect()} == {
+        ("b", 1, 1, 7), ("b", 2, 1, 7), ("a", 3, 2, None), ("a", 4, 0, None), ("a", 5, 0, None), ("a", 6, 0, None),
+    }
+    stored = players.complete_player_links(spark, odd_folder)
+    assert stored.count() == stored.select("source_table", "line_id").distinct().count() > 0

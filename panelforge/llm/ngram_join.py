@@ -14,7 +14,7 @@ different groups are then compared one by one, or in blocks if a shingle has man
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,8 @@ from panelforge.llm.word_hashes import mix, shingle_hashes, word_hashes
 WORDS = 5
 PERCENT = 80
 FURTHER_ORDERS = 2
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 22
+_BUCKETS_PER_ROW = 1 << 14
 FEW_TEXTS = 512  # up to so many texts with a shingle, pairs of ids move less data than their sets
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_TEXTS = 1024
@@ -43,27 +44,41 @@ def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, _TEXTS_AT_ONCE)
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(42)).astype(np.int64)
+
+
 def frequency_classes(docs: DataFrame, words: int = WORDS) -> np.ndarray:
-    """A class for each of 2^20 buckets of shingles, higher for more frequent ones.
+    """A class for each of 2^22 buckets of shingles, higher for more frequent ones.
 
-    Shingles are counted over all texts. A bucket's count matters only where it
-    stands out in some part of the table; the others share class 0. The classes only
-    make the join faster: any order gives the same links.
+    Shingles are counted over all texts. A bucket that rare shingles fill by chance stays
+    near the median; only those clearly above it leave class 0. The classes only make the
+    join faster: any order gives the same links.
     """
 
     def count(batches):
-        totals = np.zeros(_BUCKETS, np.int64)
+        totals = np.zeros(_BUCKETS, np.int32)
         for part in _text_parts(batches):
             shingles, _ = shingle_hashes(*word_hashes(part.column(0)), words)
-            totals += np.bincount((shingles >> np.uint64(44)).astype(np.int64), minlength=_BUCKETS)
-        frequent = np.flatnonzero(totals >= 8 + 4 * totals.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(frequent), pa.array(totals[frequent])], ["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "bucket long, n long")
-    found = counts.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # at most 2^20 rows
-    classes = np.zeros(_BUCKETS, np.uint8)
-    classes[found["bucket"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(np.float64)).astype(np.uint8)
-    return classes
+            np.add.at(totals, _bucket(shingles), 1)
+        parts = totals.reshape(-1, _BUCKETS_PER_ROW)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+
+    def classify(rows: pa.Table) -> pa.Table:  # 64 KB for each task that counted
+        totals = np.zeros(_BUCKETS_PER_ROW, np.int64)
+        for counts in rows.column("counts"):
+            totals += np.frombuffer(counts.as_buffer(), np.int32)
+        usual = np.median(totals)
+        above = totals - usual
+        classes = np.where(above > 8 + 6 * np.sqrt(usual), np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
+        return pa.table({"part": rows.column("part")[:1], "classes": [classes.tobytes()]})
+
+    counts = docs.select("text").mapInArrow(count, "part long, counts binary")
+    found = counts.groupBy("part").applyInArrow(classify, "part long, classes binary").collect()  # 4 MB in all
+    classes = np.zeros((_BUCKETS // _BUCKETS_PER_ROW, _BUCKETS_PER_ROW), np.uint8)
+    for part, values in found:
+        classes[part] = np.frombuffer(values, np.uint8)
+    return classes.ravel()
 
 
 def _prefix_length(size: int, percent: int) -> int:
@@ -102,9 +117,10 @@ def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, p
             return 0, b"", b"", b""
         spread = np.minimum(np.bincount((own >> np.uint64(20)).astype(np.int64) & 255, minlength=256), 255)
         # The class decides first: it takes the place of the highest bits.
-        rank = shared.value[own >> np.uint64(44)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
+        rank = shared.value[_bucket(own)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
         content = hashlib.md5(own.tobytes()).digest()
-        return len(own), content, _smallest(own, rank, percent).tobytes(), spread.astype(np.uint8).tobytes()
+        prefix = own[np.argsort(rank, kind="stable")[: _prefix_length(len(own), percent)]]
+        return len(own), content, prefix.tobytes(), spread.astype(np.uint8).tobytes()
 
     return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
@@ -154,7 +170,8 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFra
 
 
 def _listed(sets: DataFrame) -> DataFrame:
-    """One row per text and prefix shingle, for shingles that several texts list."""
+    """One row per text and prefix shingle, for shingles that several texts list. `place`
+    counts the shingles of the text that come before it in the common order."""
 
     def spread(batches):
         for batch in batches:
@@ -162,10 +179,11 @@ def _listed(sets: DataFrame) -> DataFrame:
                 ids, sizes, prefixes = batch.slice(at, _TEXTS_AT_ONCE).columns
                 tokens = [np.frombuffer(p, np.int64) for p in prefixes.to_pylist()]
                 counts = [len(t) for t in tokens]
-                columns = [np.concatenate(tokens), np.repeat(ids, counts), np.repeat(sizes, counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["token", "id", "size"])
+                places = np.concatenate([np.arange(n) for n in counts])
+                columns = [np.concatenate(tokens), np.repeat(ids, counts), np.repeat(sizes, counts), places]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["token", "id", "size", "place"])
 
-    rows = sets.select("doc_id", "n_shingles", "prefix").mapInArrow(spread, "token long, id long, size long")
+    rows = sets.select("doc_id", "n_shingles", "prefix").mapInArrow(spread, "token long, id long, size long, place long")
     return rows.withColumn("texts", F.count("*").over(Window.partitionBy("token"))).where("texts > 1")
 
 
@@ -178,8 +196,11 @@ def _with_centrality(listed: DataFrame) -> DataFrame:
     return listed.drop("texts").join(weights, "id")
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _can_be_similar(a: Sequence[str], b: Sequence[str], percent: int) -> Column:
+    """Whether two texts, each given as `size` and `place`, have enough shingles left from a
+    shared one on. Similar texts do at the first shingle that they share."""
+    (size_a, place_a), (size_b, place_b) = ([F.col(c) for c in side] for side in (a, b))
+    return F.least(size_a - place_a, size_b - place_b) * (100 + percent) >= (size_a + size_b) * percent
 
 
 def _possible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
@@ -236,9 +257,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _hub_pairs(listed: DataFrame, percent: int) -> DataFrame:
     """Each listed text with the hub of its shingle, the most central text."""
-    hub = F.max(F.struct("central", "id", "size")).over(Window.partitionBy("token"))
-    rows = listed.withColumn("_hub", hub).where("id != _hub.id").withColumn("_size", F.col("_hub.size"))
-    return rows.where(_similar_sizes("size", "_size", percent)).select(
+    hub = F.max(F.struct("central", "id", "size", "place")).over(Window.partitionBy("token"))
+    rows = listed.withColumn("_hub", hub).where("id != _hub.id")
+    return rows.where(_can_be_similar(["size", "place"], ["_hub.size", "_hub.place"], percent)).select(
         F.least("id", "_hub.id").alias("a"), F.greatest("id", "_hub.id").alias("b")
     )
 
@@ -246,7 +267,7 @@ def _hub_pairs(listed: DataFrame, percent: int) -> DataFrame:
 def _open(listed: DataFrame, groups: DataFrame) -> DataFrame:
     """The listed rows with their `group`, where a shingle still has several groups."""
     rows = listed.join(groups, F.col("id") == F.col("node"), "left").select(
-        "token", "id", "size", F.coalesce("component", "id").alias("group")
+        "token", "id", "size", "place", F.coalesce("component", "id").alias("group")
     )
     own = Window.partitionBy("token")
     return (
@@ -261,12 +282,12 @@ def _open(listed: DataFrame, groups: DataFrame) -> DataFrame:
 def _remaining_pairs(listed: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share one of the less frequent shingles."""
     few = listed.where(F.col("texts") <= FEW_TEXTS)
-    left = few.select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "group")])
-    right = few.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "group")])
+    left = few.select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "place", "group")])
+    right = few.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "place", "group")])
     return (
         left.join(right, "token")
         .where("id_a < id_b and group_a != group_b")
-        .where(_similar_sizes("size_a", "size_b", percent))
+        .where(_can_be_similar(["size_a", "place_a"], ["size_b", "place_b"], percent))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
 

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelforge.llm import fair_mix, ngram_join, prefix_bpe, range_coder, repeated_lines, token_store, winnowing, zstd_language
@@ -72,6 +73,18 @@ def test_similar_groups_match_brute_force(docs, texts, monkeypatch, few):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_shingles_spread_over_many_tasks_count_as_frequent(spark):
+    texts = [(f"start{i} one two three four five {i}end",) for i in range(64)]
+    classes = ngram_join.frequency_classes(spark.createDataFrame(texts, "text string").repartition(16))
+    assert (classes > 0).sum() == 1
+
+
+def test_texts_are_not_compared_for_a_shingle_late_in_both(spark):
+    rows = [(7, 1, 100, 15, 1), (7, 2, 100, 15, 2), (8, 3, 100, 5, 3), (8, 4, 100, 11, 4), (8, 5, 100, 12, 5)]
+    listed = spark.createDataFrame(rows, "token long, id long, size long, place long, group long").withColumn("texts", F.lit(3))
+    assert [tuple(r) for r in ngram_join._remaining_pairs(listed, 80).collect()] == [(3, 4)]
+
+
 def test_later_passages_are_cut(spark, docs, texts):
     found = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs).collect()}
     shared = [i for i, t in enumerate(texts) if t and t.count("\n") == 2 and len(t.split()) == 135]

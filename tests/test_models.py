@@ -159,3 +159,9 @@ def test_fits_of_one_model_at_the_same_time_do_not_disturb_each_other(spark, scr
         fits = list(pool.map(lambda _: m.fit(design, design.rows, "random_forest", store, "t", forest), range(4)))
     scores = [[r.prediction for r in m.score(f, design.rows).sort("name_clean").collect()] for f in fits]
     assert all(np.allclose(s, scores[0]) for s in scores)
+
+
+def test_training_partitions_are_bounded(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("name_clean"), F.lit(2024).alias("year"))
+    assert m._training_layout(rows, 12_000).rdd.getNumPartitions() == 3
+    assert m._training_layout(rows, 10_000_000).rdd.getNumPartitions() == 24

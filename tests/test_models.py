@@ -165,3 +165,9 @@ def test_training_partitions_are_bounded(spark):
     rows = spark.range(100).select(F.col("id").cast("string").alias("name_clean"), F.lit(2024).alias("year"))
     assert m._training_layout(rows, 12_000).rdd.getNumPartitions() == 3
     assert m._training_layout(rows, 10_000_000).rdd.getNumPartitions() == 24
+
+
+def test_boosting_tasks_of_larger_tables_have_enough_rows(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("name_clean"), F.lit(2024).alias("year"))
+    assert m._training_layout(rows, 60_000, boosted=True).rdd.getNumPartitions() == 4
+    assert m._training_layout(rows, 500_000, boosted=True).rdd.getNumPartitions() == 10

@@ -14,6 +14,7 @@ different groups are then compared one by one, or in blocks if a shingle has man
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -48,6 +49,16 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(42)).astype(np.int64)
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Compressed 32-bit counts. Most are small, so bytes of one place stand together."""
+    return zlib.compress(counts.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(places.T).view("<i4").ravel()
+
+
 def frequency_classes(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     """A class for each of 2^22 buckets of shingles, higher for more frequent ones.
 
@@ -61,13 +72,13 @@ def frequency_classes(docs: DataFrame, words: int = WORDS) -> np.ndarray:
         for part in _text_parts(batches):
             shingles, _ = shingle_hashes(*word_hashes(part.column(0)), words)
             np.add.at(totals, _bucket(shingles), 1)
-        parts = totals.reshape(-1, _BUCKETS_PER_ROW)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+        for part, counts in enumerate(totals.reshape(-1, _BUCKETS_PER_ROW)):
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([_pack_counts(counts)])], ["part", "counts"])
 
-    def classify(rows: pa.Table) -> pa.Table:  # 64 KB for each task that counted
+    def classify(rows: pa.Table) -> pa.Table:  # a few KB for each task that counted
         totals = np.zeros(_BUCKETS_PER_ROW, np.int64)
         for counts in rows.column("counts"):
-            totals += np.frombuffer(counts.as_buffer(), np.int32)
+            totals += _unpack_counts(counts.as_py())
         usual = np.median(totals)
         above = totals - usual
         classes = np.where(above > 8 + 6 * np.sqrt(usual), np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
@@ -210,7 +221,7 @@ def _possible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(prefixes.select(F.col("doc_id").alias(side), F.col("spread").alias(f"spread_{side}")), side)
 
     def compare(batches):
-        for batch in batches:
+        for batch in _text_parts(batches):
             one, other = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int64)
                 for c in ("spread_a", "spread_b")

@@ -79,6 +79,14 @@ def test_shingles_spread_over_many_tasks_count_as_frequent(spark):
     assert (classes > 0).sum() == 1
 
 
+def test_shingle_counts_stay_exact_and_small_when_packed():
+    counts = np.random.default_rng(1).poisson(1, ngram_join._BUCKETS_PER_ROW).astype(np.int32)
+    counts[:3] = 255, 256, 2**31 - 1
+    packed = ngram_join._pack_counts(counts)
+    assert (ngram_join._unpack_counts(packed) == counts).all()
+    assert len(packed) < counts.nbytes / 8
+
+
 def test_texts_are_not_compared_for_a_shingle_late_in_both(spark):
     rows = [(7, 1, 100, 15, 1), (7, 2, 100, 15, 2), (8, 3, 100, 5, 3), (8, 4, 100, 11, 4), (8, 5, 100, 12, 5)]
     listed = spark.createDataFrame(rows, "token long, id long, size long, place long, group long").withColumn("texts", F.lit(3))

@@ -15,14 +15,16 @@ ROWS_AT_ONCE = 512
 BYTES_AT_ONCE = 1 << 22
 
 
-def text_parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """`batch` in parts of a few hundred rows, fewer where texts are long."""
+def text_parts(
+    batch: pa.RecordBatch, text: str, most_rows: int = ROWS_AT_ONCE, most_bytes: int = BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts of up to `most_rows` rows, fewer where texts are long."""
     sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
     upto, at = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)), 0
     while at < batch.num_rows:
         before = int(upto[at - 1]) if at else 0
-        end = int(np.searchsorted(upto, before + BYTES_AT_ONCE, "right"))
-        end = min(max(end, at + 1), at + ROWS_AT_ONCE)
+        end = int(np.searchsorted(upto, before + most_bytes, "right"))
+        end = min(max(end, at + 1), at + most_rows)
         yield batch.slice(at, end - at)
         at = end
 

@@ -275,13 +275,43 @@ def test_empty_tables(none):
     assert zstd_language.learn_dictionaries(none.withColumnRenamed("extra", "lang")) == {}
 
 
-def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+def test_copies_of_a_text_are_learned_once(spark):
     # Made-up texts; one of them has 300 copies.
-    learned = []
-    monkeypatch.setattr(toxicity, "ToxicityModel", lambda texts, labels, langs: learned.extend(zip(texts, labels)))
     rows = [(i, "same", "en") for i in range(300)] + [(300 + i, f"text {i}", None) for i in range(40)]
     rows += [(None, "no id", "en"), (900, None, "en"), (901, "no label", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(300, 341)] + [(7, 1), (8, 1), (901, None)], "doc_id long, toxic int")
-    toxicity.learn_toxicity(docs, labels, sample_texts=41)
+    learned = [(r["text"], r["toxic"]) for r in toxicity.labelled_texts(docs, labels).collect()]
     assert sorted(learned) == sorted([("same", 1)] + [(f"text {i}", i % 2) for i in range(40)])
+
+
+def test_toxicity_is_learned_from_every_text(spark, monkeypatch):
+    # Made-up texts and labels.
+    trained, tested = [], []
+    monkeypatch.setattr(toxicity, "_train_in_tasks", lambda model, examples: trained.extend(examples.collect()))
+    monkeypatch.setattr(ToxicityModel, "calibrate", lambda self, tests, letters: tested.append(tests["texts"].sum()))
+    docs = spark.range(12000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) as toxic"))
+    assert len({r["text"] for r in trained}) + tested[0] == 12000 and 2000 < tested[0] < 2800
+
+
+def test_toxicity_learned_in_several_tasks(spark):
+    rng = random.Random(4)
+    say = lambda toxic: f"{_words(rng, 30)} {'zzinsult' + _words(rng, 1)[:2] if toxic else ''} {_words(rng, 30)}"
+    rows = [(i, say(i % 5 == 0), "en", int(i % 5 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.ToxicityModel()
+    examples = table.select("text", "lang", "toxic")
+    counts = toxicity.ToxicityModel.word_counts([r[1] for r in rows], np.array([r[3] for r in rows]))
+    assert model.start_from_counts(*counts)
+    before = model.parameters()
+    toxicity._train_in_tasks(model, examples.repartition(3))
+    assert (model.parameters() != before).any()
+    margins = model.steps([say(i % 2 == 0) for i in range(200)])
+    assert margins[::2].min() > margins[1::2].max()
+
+
+def test_toxicity_of_texts_with_one_label(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en") for i in range(9)], "doc_id long, text string, lang string")
+    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "0 as toxic"))
+    assert (model.score(["text 1", None]) < THRESHOLD).all()

@@ -101,6 +101,21 @@ def test_tree_attributions_add_up(spark, small_folder):
     assert summary.direction.dropna().between(-1, 1).all()
 
 
+def test_summary_explains_every_row_once(spark):
+    explained = spark.sparkContext.accumulator(0)
+
+    def explain(batches):
+        for batch in batches:
+            explained.add(len(batch))
+            yield batch
+
+    rows = [("a", 1.0, 2.0), ("a", 2.0, 4.0), ("a", None, -9.0), ("b", 1.0, 1.0), ("b", 2.0, -1.0), ("c", 3.0, 0.5)]
+    attr = spark.createDataFrame(rows, "feature string, value double, phi double")
+    summary = m.attribution_summary(attr.mapInPandas(explain, attr.schema)).collect()
+    assert [(r["feature"], r["mean_abs_phi"], r["direction"]) for r in summary] == [("a", 5.0, 1.0), ("b", 1.0, -1.0), ("c", 0.5, None)]
+    assert explained.value == len(rows)
+
+
 def test_explain_top_errors_steps(spark, small_folder):
     out = m.explain_top_errors_job(spark, small_folder).toPandas()
     assert len(out) == 100

@@ -169,7 +169,7 @@ EXACT_TEXT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _MISSING = "\0missing"  # what the reader puts into an empty field; "" would also match an empty text
-_NUMBERED = 40  # bits for the lines of one file, where a source has no line ids
+_NUMBERED = 54  # bits for the lines of one export, where a source has no line ids
 
 
 def column_key(header: str) -> str:
@@ -178,7 +178,7 @@ def column_key(header: str) -> str:
 
 
 def _read_lines(spark: SparkSession, path: str, schema: StructType, place: int, encoding: str) -> DataFrame | None:
-    """The lines of one file under the columns of `schema`; None where there is no file."""
+    """The lines of one export under the columns of `schema`; None where there is none."""
     try:
         raw = spark.read.options(multiLine=True, encoding=encoding, nullValue=_MISSING, **EXACT_TEXT).csv(path)
     except AnalysisException as error:
@@ -207,6 +207,7 @@ def read_line_files(
     """The lines of one source (`season_batting`, `season_advanced` or `pay_records`) from
     its CSV files in `folder`, with the columns and types of that table.
 
+    A file may also be a folder of parts with the same header, which are read side by side.
     Files may order their columns differently; columns that a file lacks are NULL, and so
     is text in a number's place. Salaries stay text. Lines without a `line_id` are numbered
     in file order. Per-season files that are absent are skipped; a source without any file

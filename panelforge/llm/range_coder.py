@@ -34,8 +34,8 @@ class _Model:
         self.count_ends = np.cumsum(self.counts)
         self.new: list[np.ndarray] = []
         self.turn = 0
-        self.after_one = np.zeros(vocabulary + 1, np.int64)  # id * 4 + times right, at most 3
-        self.after_two = np.zeros(1 << _PAIR_BITS, np.int64)
+        self.after_one = np.zeros(vocabulary + 1, np.int32)  # id * 4 + times right, at most 3
+        self.after_two = np.zeros(1 << _PAIR_BITS, np.int32)
         self.trust = np.ones((3, 32), np.int64)  # times each guess, or neither, was right
         self.trust[2] = 4
         self.last = np.full(lanes, vocabulary)
@@ -46,16 +46,19 @@ class _Model:
         self.last, self.pair = self.last[:lanes], self.pair[:lanes]
         two, one = self.after_two[self.pair], self.after_one[self.last]
         self.by_two, self.by_one = two >> 2, one >> 2
-        self.context = (two & 3) << 3 | (one & 3) << 1 | (self.by_two == self.by_one)
-        self.ends = [ends[self.context] for ends in np.cumsum(self.trust, axis=0)]
+        self.right_two, self.right_one = two & 3, one & 3
+        self.context = (self.right_two << 3 | self.right_one << 1 | (self.by_two == self.by_one)).astype(np.int64)
+        self.ends = np.cumsum(self.trust, axis=0)
+        self.total = self.ends[2][self.context]
 
     def share(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Begin, size and total of the interval for the guess that is right."""
-        size = self.trust.ravel()[kind * 32 + self.context]
-        return np.choose(kind, self.ends) - size, size, self.ends[2]
+        self.place = kind * 32 + self.context
+        size = self.trust.ravel()[self.place]
+        return self.ends.ravel()[self.place] - size, size, self.total
 
-    def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
-        self.trust += np.bincount(kind * 32 + self.context, minlength=96).reshape(3, 32)
+    def learn(self, ids: np.ndarray) -> None:
+        self.trust += np.bincount(self.place, minlength=96).reshape(3, 32)
         while (large := self.trust.sum(axis=0) > 1 << 14).any():
             self.trust[:, large] = (self.trust[:, large] + 1) >> 1
         self.new.append(ids)
@@ -64,9 +67,12 @@ class _Model:
             self.counts += np.bincount(np.concatenate(self.new), minlength=len(self.counts)) * _COUNT_STEP
             self.count_ends = np.cumsum(self.counts)
             self.new.clear()
-        for table, place, guess in ((self.after_two, self.pair, self.by_two), (self.after_one, self.last, self.by_one)):
-            right = np.minimum((table[place] & 3) + 1, 3)
-            table[place] = ids * 4 + np.where(guess == ids, right, 0)
+        ids_now = ids.astype(np.int32)
+        for table, place, guess, right in (
+            (self.after_two, self.pair, self.by_two, self.right_two),
+            (self.after_one, self.last, self.by_one, self.right_one),
+        ):
+            table[place] = ids_now * 4 + np.minimum(right + 1, 3) * (guess == ids_now)
         self.pair = ((self.last * 0x9E3779B1 + ids * 0x85EBCA6B) >> 7) & ((1 << _PAIR_BITS) - 1)
         self.last = ids
 
@@ -102,13 +108,15 @@ def _encode_block(ids: np.ndarray) -> bytes:
     vocabulary, lanes = int(ids.max()) + 1, max(1, min(_LANES, len(ids) // 64))
     steps = _steps(len(ids), lanes)
     lengths = len(steps) - (np.arange(lanes) >= steps[-1])
-    starts = np.cumsum(lengths) - lengths
+    by_step = np.zeros((lanes, len(steps)), np.int64)
+    by_step[np.arange(len(steps)) < lengths[:, None]] = ids
+    by_step = np.ascontiguousarray(by_step.T)
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     words, used = np.zeros((lanes, 4 * len(steps) + 4), np.uint16), np.zeros(lanes, np.int64)
     for step, active in enumerate(steps):
         model.predict(active)
-        now = ids[starts[:active] + step]
+        now = by_step[step, :active]
         kind = np.where(now == model.by_two, 0, np.where(now == model.by_one, 1, 2))
         at, span = _narrow(low[:active], width[:active], *model.share(kind))
         other = np.flatnonzero(kind == 2)
@@ -125,7 +133,7 @@ def _encode_block(ids: np.ndarray) -> bytes:
             low[lane], width[lane] = own, wide = _shift(own, width[lane], settled)
             again, settled = _open_lanes(own, wide)
             lane = lane[again]
-        model.learn(now, kind)
+        model.learn(now)
     final = low + _U((1 << 32) - 1)
     every = np.arange(lanes)
     for shift in (48, 32):
@@ -155,11 +163,11 @@ def _decode_block(count: int, vocabulary: int, lanes: int, body: bytes) -> np.nd
     for step, active in enumerate(steps):
         model.predict(active)
         at, span = low[:active], width[:active]
-        first, second, total = model.ends
+        first, second, total = model.ends[0][model.context], model.ends[1][model.context], model.total
         place = np.minimum(((code[:active] - at) // (span // total.astype(_U))).astype(np.int64), total - 1)
         kind = (place >= first).astype(np.int64) + (place >= second)
         at, span = _narrow(at, span, *model.share(kind))
-        now = np.where(kind == 0, model.by_two, model.by_one)
+        now = np.where(kind == 0, model.by_two, model.by_one).astype(np.int64)
         other = np.flatnonzero(kind == 2)
         total = model.count_ends[-1:]
         place = ((code[other] - at[other]) // (span[other] // total.astype(_U))).astype(np.int64)
@@ -173,7 +181,7 @@ def _decode_block(count: int, vocabulary: int, lanes: int, body: bytes) -> np.nd
             low[lane], width[lane] = own, wide = _shift(low[lane], width[lane], settled)
             again, settled = _open_lanes(own, wide)
             lane = lane[again]
-        model.learn(now, kind)
+        model.learn(now)
         found[step, :active] = now
     lengths = len(steps) - (np.arange(lanes) >= steps[-1])
     return found.T[np.arange(len(steps)) < lengths[:, None]]

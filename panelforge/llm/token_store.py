@@ -9,9 +9,13 @@ on any machine. Records are rows of Parquet files, written by Spark.
 
 from __future__ import annotations
 
+import json
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,15 +31,33 @@ END_ID = 0
 _TEXTS_AT_ONCE = 256
 _CACHED_CHUNKS = 1_000_000
 _LEARNED_AT_ONCE = 512
+# Texts of these characters hold no special token, and all libraries cut them into the same pieces.
+_PLAIN = re.compile(r"[\t-\r -;=-~\xa1-\xff]*")
+_PIECES = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _RECORD = "part int, offset long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+def _plain_merges(vocab: dict[str, int], merges: list) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The merges of a byte-level model in order, and the id that each merged text has in the file."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    ranks = {bytes([b]): b for b in range(256)}
+    ids = np.zeros(256 + len(merges), "<u4")
+    ids[list(byte.values())] = [vocab.get(name, 0) for name in byte]
+    for merge in merges:
+        name = "".join(merge.split(" ") if isinstance(merge, str) else merge)
+        ids[ranks.setdefault(bytes([byte[c] for c in name]), len(ranks))] = vocab[name]
+    return tiktoken.Encoding("bytes", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}), ids
+
+
 class ByteBpeEncoder:
     """The ids of a byte-level tokenizer file, as little-endian 32-bit numbers.
 
-    Such a tokenizer cuts a text before every single space, so the ids of a word never
-    depend on its neighbours: each different word is encoded once. Texts where white
-    space meets white space are encoded as a whole.
+    Plain texts need only the merges of the file; `tiktoken` does these faster. All others
+    go through the `tokenizers` library. Such a tokenizer cuts a text before every single
+    space, so the ids of a word never depend on its neighbours: each different word is
+    encoded once. Texts where white space meets white space are encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -47,6 +69,8 @@ class ByteBpeEncoder:
         self._begins = np.zeros(max(names.values()) + 1, bool)
         self._begins[[i for name, i in names.items() if name.startswith("Ġ")]] = True
         self._known: dict[str, bytes | None] = {}
+        model = json.loads(definition)["model"]
+        self._merges, self._ids = _plain_merges(model["vocab"], model["merges"])
 
     def __reduce__(self):
         return ByteBpeEncoder, (self._definition,)
@@ -82,6 +106,16 @@ class ByteBpeEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text of a string array; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
+        listed = texts.to_pylist()
+        plain = [bool(_PLAIN.fullmatch(text)) for text in listed]
+        others = iter(() if all(plain) else self._encode_words(texts.filter(pc.invert(pa.array(plain)))))
+        return [
+            self._ids[self._merges.encode_to_numpy(text, disallowed_special=())].tobytes() if fast else next(others)
+            for text, fast in zip(listed, plain)
+        ]
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text, put together from those of its different words."""
         split = pc.split_pattern(texts, " ")
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         words = split.flatten().dictionary_encode()

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -186,6 +187,18 @@ def test_token_store_returns_what_was_written(docs, texts):
         start += len(ids)
 
 
+def test_plain_texts_need_only_the_merges():
+    definition = prefix_bpe.tokenizer_definition("byte_bpe_50k.json")
+    encoder, library, rng = token_store.ByteBpeEncoder(definition), Tokenizer.from_str(definition), random.Random(4)
+    # Made up for the test: characters that meet in unusual ways.
+    plain = ["".join(rng.choices("ab 'stre\n\t1²½>.,é×ª\xad ", k=rng.randrange(30))) for _ in range(2000)]
+    other = ["a <|endoftext|> b", "naïve “quotes” — ж", "a\u2003 b", "x\x1c\x85y"]
+    expected = [ids.ids for ids in library.encode_batch(plain + other, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(plain + other))] == expected
+    encoder._tokenizer = None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(plain))] == expected[: len(plain)]
+
+
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(1)
     for ids in ([], [7], [0] * 1000, rng.integers(0, 50000, 30000), rng.zipf(1.4, 200000) % 50000):

@@ -35,6 +35,8 @@ _BUCKETS_PER_ROW = 1 << 14
 FEW_TEXTS = 512  # up to so many texts with a shingle, pairs of ids move less data than their sets
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_TEXTS = 1024
+_BLOCK_COLUMNS = 1024
+_BLOCK_ROWS = 512
 _TEXTS_AT_ONCE = 256
 _MARKS = 1 << 25
 
@@ -303,6 +305,37 @@ def _remaining_pairs(listed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _groups_of_sets(own: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that it is linked with directly or through others.
+
+    Only the counts of common shingles are held for all pairs at once; all else is worked
+    out for a few rows or columns at a time.
+    """
+    sizes = np.array([len(s) for s in own])
+    _, column, count = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = np.repeat(np.arange(len(own)), sizes)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    common = np.zeros((len(own), len(own)), np.float32)
+    for first in range(0, int((count > 1).sum()), _BLOCK_COLUMNS):
+        at = slice(*np.searchsorted(column, [first, first + _BLOCK_COLUMNS]))
+        present = np.zeros((len(own), _BLOCK_COLUMNS), np.float32)
+        present[row[at], column[at] - first] = 1
+        for top in range(0, len(own), _BLOCK_ROWS):
+            common[top : top + _BLOCK_ROWS] += present[top : top + _BLOCK_ROWS] @ present.T
+    rows = [slice(top, top + _BLOCK_ROWS) for top in range(0, len(own), _BLOCK_ROWS)]
+    linked = np.concatenate(
+        [100 * common[r] >= percent * (sizes[r, None] + sizes[None, :] - common[r]) for r in rows]
+    )
+    np.fill_diagonal(linked, True)
+    group, before = np.arange(len(own)), None
+    while before is None or (group != before).any():
+        before = group
+        group = np.concatenate([np.where(linked[r], before[None, :], len(own)).min(axis=1) for r in rows])
+    return group
+
+
 def _linked_in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the texts that share a frequent shingle.
 
@@ -320,24 +353,7 @@ def _linked_in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataF
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
-        own = [_unpack(s) for s in block["shingles"]]
-        sizes = np.array([len(s) for s in own])
-        _, column, count = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(own)), sizes)[count[column] > 1]
-        column = (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
-        by_column = np.argsort(column, kind="stable")
-        row, column = row[by_column], column[by_column]
-        common = np.zeros((len(own), len(own)), np.float32)
-        for first in range(0, int((count > 1).sum()), 4096):
-            at = slice(*np.searchsorted(column, [first, first + 4096]))
-            present = np.zeros((len(own), 4096), np.float32)
-            present[row[at], column[at] - first] = 1
-            common += present @ present.T
-        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        np.fill_diagonal(linked, True)
-        group, before = np.arange(len(own)), None
-        while before is None or (group != before).any():
-            before, group = group, np.where(linked, group[None, :], len(own)).min(axis=1)
+        group = _groups_of_sets([_unpack(s) for s in block["shingles"]], percent)
         keep = ids != ids[group]
         return pd.DataFrame({"a": ids[keep], "b": ids[group][keep]})
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -187,6 +188,18 @@ def test_token_store_returns_what_was_written(docs, texts):
         start += len(ids)
 
 
+def test_blocks_of_texts_are_compared_in_little_memory():
+    rng = np.random.default_rng(5)
+    originals = [rng.integers(0, 1 << 63, 200).astype(np.uint64) for _ in range(400)]
+    copies = [np.unique(np.concatenate([own[k % 9 :], [np.uint64(k)]])) for k, own in enumerate(originals * 5)]
+    tracemalloc.start()
+    groups = ngram_join._groups_of_sets(copies, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert groups.tolist() == list(range(400)) * 5
+    assert peak < 90_000_000
+
+
 def test_plain_texts_need_only_the_merges():
     definition = prefix_bpe.tokenizer_definition("byte_bpe_50k.json")
     encoder, library, rng = token_store.ByteBpeEncoder(definition), Tokenizer.from_str(definition), random.Random(4)

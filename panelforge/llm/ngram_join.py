@@ -133,7 +133,7 @@ def shingle_prefixes(docs: DataFrame, classes: np.ndarray, words: int = WORDS, p
         rank = shared.value[_bucket(own)].astype(np.uint64) << np.uint64(58) | mix(own) >> np.uint64(6)
         content = hashlib.md5(own.tobytes()).digest()
         prefix = own[np.argsort(rank, kind="stable")[: _prefix_length(len(own), percent)]]
-        return len(own), content, prefix.tobytes(), spread.astype(np.uint8).tobytes()
+        return len(own), content, _pack(prefix), spread.astype(np.uint8).tobytes()
 
     return _per_text(docs, words, describe, "n_shingles long, content binary, prefix binary, spread binary")
 
@@ -190,7 +190,7 @@ def _listed(sets: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 ids, sizes, prefixes = batch.slice(at, _TEXTS_AT_ONCE).columns
-                tokens = [np.frombuffer(p, np.int64) for p in prefixes.to_pylist()]
+                tokens = [(_unpack(p) >> np.uint64(16)).astype(np.int64) for p in prefixes.to_pylist()]
                 counts = [len(t) for t in tokens]
                 places = np.concatenate([np.arange(n) for n in counts])
                 columns = [np.concatenate(tokens), np.repeat(ids, counts), np.repeat(sizes, counts), places]

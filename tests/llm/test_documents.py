@@ -200,6 +200,12 @@ def test_blocks_of_texts_are_compared_in_little_memory():
     assert peak < 90_000_000
 
 
+def test_prefixes_are_kept_as_six_bytes_a_shingle(docs):
+    classes = np.zeros(ngram_join._BUCKETS, np.uint8)
+    rows = ngram_join.shingle_prefixes(docs, classes).where("n_shingles > 0").select("n_shingles", "prefix").collect()
+    assert rows and all(len(r.prefix) == 6 * ngram_join._prefix_length(r.n_shingles, 80) for r in rows)
+
+
 def test_plain_texts_need_only_the_merges():
     definition = prefix_bpe.tokenizer_definition("byte_bpe_50k.json")
     encoder, library, rng = token_store.ByteBpeEncoder(definition), Tokenizer.from_str(definition), random.Random(4)
